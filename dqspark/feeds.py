@@ -24,7 +24,7 @@ from .functions.fuzzy import DEFAULT_THRESHOLD, fuzzy_status
 from .functions.identifiers import extract_customer_id, is_canonical_customer_id, is_valid_email
 from .functions.numeric import coerce_numeric
 from .functions.text import has_text, is_missing_text, strip, strip_lower
-from .functions.timestamps import MIN_YEAR, default_max_year, parse_utc_timestamp
+from .functions.timestamps import MIN_YEAR, bound_year, default_max_year, parse_stripped_timestamp
 
 DAY = "ingest_date"
 PARTITION_DATE = "partition_date"
@@ -132,7 +132,7 @@ CUSTOMERS = FeedSpec(
         "email": lambda o: strip("email"),
         "email_valid": lambda o: is_valid_email("email"),
         "created_at": lambda o: F.col("created_at"),
-        "created_at_utc": lambda o: parse_utc_timestamp("created_at", o.max_year),
+        "created_at_utc": lambda o: parse_stripped_timestamp(F.col("_s_created_at")),
         "country": lambda o: standardize_country("country"),
         "status": lambda o: fuzzy_status("status", threshold=o.status_threshold),
     },
@@ -184,7 +184,7 @@ EVENTS = FeedSpec(
         "event_id": lambda o: strip("event_id"),
         "customer_id": lambda o: extract_customer_id("customer_id"),
         "event_time": lambda o: F.col("event_time"),
-        "event_time_utc": lambda o: parse_utc_timestamp("event_time", o.max_year),
+        "event_time_utc": lambda o: parse_stripped_timestamp(F.col("_s_event_time")),
         "event_type": lambda o: strip_lower("event_type"),
         "platform": lambda o: standardize_platform("platform"),
         "session_id": lambda o: strip("session_id"),
@@ -237,7 +237,7 @@ ORDERS = FeedSpec(
         "order_id": lambda o: strip("order_id"),
         "customer_id": lambda o: extract_customer_id("customer_id"),
         "order_time": lambda o: F.col("order_time"),
-        "order_time_utc": lambda o: parse_utc_timestamp("order_time", o.max_year),
+        "order_time_utc": lambda o: parse_stripped_timestamp(F.col("_s_order_time")),
         "amount": lambda o: coerce_numeric("amount"),
         "currency": lambda o: standardize_currency("currency"),
         "status": lambda o: standardize_order_status("status"),
@@ -263,8 +263,13 @@ def standardize(raw: DataFrame, spec: FeedSpec, options: Options | None = None)
     ``ingest_date`` becomes the partition date; the file's own ingest_date text
     is kept as ``_raw_ingest_date`` for the optional date checks.  Standardized
     columns whose raw source column is absent are skipped.
+
+    Time text is stripped in one projection, parsed in the next and bounded
+    by year in a third, so the optimizer keeps each step computed once per row.
     """
     o = options or Options()
+    times = {n: _SOURCES[n] for n in spec.columns if n.endswith("_utc") and _SOURCES[n] in raw.columns}
+    staged = raw.select(*raw.columns, *[strip(src).alias(f"_s_{src}") for src in times.values()])
     cols = [F.col(PARTITION_DATE).alias(DAY)]
     for name in spec.columns:
         if _SOURCES.get(name, name) in raw.columns:
@@ -272,4 +277,7 @@ def standardize(raw: DataFrame, spec: FeedSpec, options: Options | None = None)
     cols += [F.col(FILE_NAME), F.col(LINE_NO)]
     cols.append((F.col("ingest_date") if "ingest_date" in raw.columns
                  else F.lit(None).cast("string")).alias(RAW_INGEST_DATE))
-    return raw.select(*cols)
+    parsed = staged.select(*cols)
+    if not times:
+        return parsed
+    return parsed.withColumns({n: bound_year(F.col(n), o.max_year, o.min_year) for n in times})

@@ -16,7 +16,12 @@ NA_TOKENS = (
 # Words that, after stripping and lowercasing, make a text value "missing".
 MISSING_WORDS = ("", "nan", "none", "null")
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space removed by :func:`strip`: the characters for which
+# Python's str.isspace() is true (ASCII controls, NEL, NBSP, the U+2000 block,
+# line and paragraph separators, narrow NBSP, medium math space, ideographic).
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c: Column | str) -> Column:
@@ -25,7 +30,7 @@ def _col(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (tabs, newlines, NBSP...)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def strip_lower(c: Column | str) -> Column:

@@ -195,15 +195,21 @@ def orphan_rate(rows: DataFrame, clean_customers: DataFrame) -> DataFrame:
 
 def percentiles(days: DataFrame, clean_events: DataFrame, clean_orders: DataFrame,
                 approximate: bool = False) -> DataFrame:
+    """p50 and p95 of clean durations and amounts per run day (0.0 without values).
+
+    Both value columns go through one quantile plan, keyed by a metric name.
+    """
     q = approx_quantiles if approximate else exact_quantiles
-    d = q(clean_events, [DAY], "duration_ms").select(
-        DAY, F.col("p50").alias("duration_ms_p50"), F.col("p95").alias("duration_ms_p95"))
-    a = q(clean_orders, [DAY], "amount").select(
-        DAY, F.col("p50").alias("amount_p50"), F.col("p95").alias("amount_p95"))
-    zero = F.lit(0.0)
-    out = on_days(days, d, {"duration_ms_p50": zero, "duration_ms_p95": zero})
-    out = on_days(out, a, {"amount_p50": zero, "amount_p95": zero})
-    return out.select(DAY, "duration_ms_p50", "duration_ms_p95", "amount_p50", "amount_p95")
+    values = (clean_events.select(DAY, F.lit("duration_ms").alias("_metric"), F.col("duration_ms").alias("_x"))
+              .unionByName(clean_orders.select(DAY, F.lit("amount").alias("_metric"),
+                                               F.col("amount").alias("_x"))))
+    res = q(values, [DAY, "_metric"], "_x")
+    wide = res.groupBy(DAY).agg(*[
+        F.max(F.when(F.col("_metric") == m, F.col(p))).alias(f"{m}_{p}")
+        for m in ("duration_ms", "amount") for p in ("p50", "p95")])
+    names = ["duration_ms_p50", "duration_ms_p95", "amount_p50", "amount_p95"]
+    out = on_days(days, wide, {n: F.lit(0.0) for n in names})
+    return out.select(DAY, *names)
 
 
 def category_counts(df: DataFrame, column: str, breakdown: str) -> DataFrame:

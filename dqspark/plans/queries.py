@@ -235,7 +235,7 @@ def reject_reason_counts(spark, root):
 
 
 def reject_token_counts(spark, root):
-    st = stages(spark, root)
+    st = stages(spark, root, materialize=True)
     return _union([M.reject_token_counts(st.validated(f), f) for f in FEED_NAMES])
 
 
@@ -296,7 +296,7 @@ def duplicate_row_rates(spark, root, subset: list[str] | None = None):
 
 
 def null_rates(spark, root):
-    st = stages(spark, root)
+    st = stages(spark, root, materialize=True)
     out = st.run_days()
     zero = F.lit(0.0)
     for feed, cols in (("customers", ("email", "country")), ("orders", ("amount", "currency"))):
@@ -309,7 +309,7 @@ def null_rates(spark, root):
 
 
 def numeric_percentiles(spark, root):
-    st = stages(spark, root)
+    st = stages(spark, root, materialize=True)
     return M.percentiles(st.run_days(), st.clean("events"), st.clean("orders"))
 
 
@@ -319,7 +319,7 @@ def approx_numeric_percentiles(spark, root):
 
 
 def category_breakdowns(spark, root):
-    st = stages(spark, root)
+    st = stages(spark, root, materialize=True)
     ev, od = st.clean("events"), st.clean("orders")
     return _union([M.category_counts(ev, "event_type", "event_type"),
                    M.category_counts(ev, "platform", "platform"),
@@ -332,12 +332,12 @@ def customer_breakdowns(spark, root):
 
 
 def daily_metrics(spark, root):
-    st = stages(spark, root)
+    st = stages(spark, root, materialize=True)
     return D.daily_metrics(st.run_days(), *[st.validated(f) for f in FEED_NAMES])
 
 
 def validation_report(spark, root):
-    st = stages(spark, root)
+    st = stages(spark, root, materialize=True)
     return D.validation_report(st.run_days(), {f: st.validated(f) for f in FEED_NAMES})
 
 
@@ -347,7 +347,7 @@ def _clean_volume(st: FeedStages) -> DataFrame:
 
 
 def alert_hour_coverage(spark, root):
-    st = stages(spark, root)
+    st = stages(spark, root, materialize=True)
     cov = A.hour_coverage(st.run_days(), M.hourly_event_counts(st.clean("events")))
     return cov.where(F.col("severity").isNotNull())
 

@@ -21,8 +21,17 @@ class FeedStages:
 
     def __init__(self, raw: RawFeeds, options: Options | None = None,
                  days_in_plan: int | None = None, keep_null_keys: bool = False,
-                 customer_spec: FeedSpec = CUSTOMERS):
+                 customer_spec: FeedSpec = CUSTOMERS, materialize: bool = False):
+        """``materialize`` checkpoints the validated feeds once (reliable
+        checkpoint in the session's checkpoint folder), for reports that read
+        them in many branches.  Validated customers are always checkpointed
+        when a checkpoint folder is set: they are small and feed every orphan
+        check, and the checkpoint keeps the Python status scorer out of the
+        event and order plans.
+        """
         self.raw = raw
+        self.materialize = materialize
+        self._validated: dict[str, DataFrame] = {}
         self.options = options or Options()
         self.days_in_plan = days_in_plan
         self.keep_null_keys = keep_null_keys
@@ -51,9 +60,15 @@ class FeedStages:
         tagged = validate.tag(d, spec, customers_clean, self.options, self.days_in_plan)
         return tagged.select(*spec.output_columns(d), REJECT_REASON)
 
+    def _checkpoint(self, df: DataFrame) -> DataFrame:
+        sc = df.sparkSession.sparkContext
+        if sc._jsc.sc().getCheckpointDir().isDefined():
+            return df.checkpoint(eager=True)
+        return df
+
     @cached_property
     def customers_validated(self) -> DataFrame:
-        return self._tag("customers", None)
+        return self._checkpoint(self._tag("customers", None))
 
     @property
     def customers_clean(self) -> DataFrame:
@@ -62,7 +77,10 @@ class FeedStages:
     def validated(self, feed: str) -> DataFrame:
         if feed == "customers":
             return self.customers_validated
-        return self._tag(feed, self.customers_clean)
+        if feed not in self._validated:
+            v = self._tag(feed, self.customers_clean)
+            self._validated[feed] = self._checkpoint(v) if self.materialize else v
+        return self._validated[feed]
 
     def clean(self, feed: str) -> DataFrame:
         return validate.split(self.validated(feed))[0]

@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..feeds import CUSTOMERS, EVENTS, FEEDS, ORDERS, PARTITION_DATE
+from ..feeds import CUSTOMERS, EVENTS, FEEDS, FILE_NAME, LINE_NO, ORDERS, PARTITION_DATE
 from ..functions.text import apply_read_rule
 
 RAW_TABLES = {"customers": "customers_raw", "events": "events_raw", "orders": "orders_raw"}
@@ -48,13 +48,32 @@ def prepare_raw(df: DataFrame, feed: str) -> DataFrame:
     return apply_read_rule(df, list(FEEDS[feed].raw_columns))
 
 
-def read_raw_table(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    return prepare_raw(spark.read.parquet(path), feed)
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-spread rows by delivery position when the scan has too few splits.
 
+    A feed staged as a few large, unsplittable files would otherwise run all
+    row-level standardization in a handful of tasks.  Inputs that already
+    split into at least the default parallelism are left untouched, so a
+    large scan adds no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, FILE_NAME, LINE_NO)
 
-def load_raw_feeds(spark: SparkSession, root: str) -> RawFeeds:
+
+def read_raw_table(spark: SparkSession, path: str, feed: str,
+                   days: Sequence[_dt.date] | None = None) -> DataFrame:
+    """A staged raw table; ``days`` limits the partition dates read (pushed to the scan)."""
+    df = spark.read.parquet(path)
+    if days is not None:
+        df = df.where(F.col(PARTITION_DATE).isin(list(days)))
+    return prepare_raw(spread(df), feed)
+
+
+def load_raw_feeds(spark: SparkSession, root: str, days: Sequence[_dt.date] | None = None) -> RawFeeds:
     """Staged raw tables ``<root>/<feed>_raw.parquet`` of the three feeds."""
-    return RawFeeds(*[read_raw_table(spark, f"{root}/{RAW_TABLES[n]}.parquet", n)
+    return RawFeeds(*[read_raw_table(spark, f"{root}/{RAW_TABLES[n]}.parquet", n, days)
                       for n in ("customers", "events", "orders")])
 
 
