@@ -90,8 +90,9 @@ class OutputStore:
         """The stored rows (``schema`` includes ``ingest_date``); empty if absent."""
         fmt = self.format(dataset)
         try:
-            return (self.spark.read.schema(schema).option("basePath", self.path(dataset))
-                    .format(fmt).load(self.path(dataset)))
+            df = (self.spark.read.schema(schema).option("basePath", self.path(dataset))
+                  .format(fmt).load(self.path(dataset)))
+            return df.select(*[f.name for f in schema.fields])
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return self.spark.createDataFrame([], schema)
