@@ -229,7 +229,7 @@ SELECT f.feed, f.ingest_date, f.rows::BIGINT AS rows, f.fr::BIGINT AS full_row_r
 FROM f LEFT JOIN i USING (feed, ingest_date)
 """
 
-ORACLE_SQL = {
+EXPECTED_SQL = {
     "clean_customers": CLEAN_CUSTOMERS_SQL,
     "clean_events": CLEAN_EVENTS_SQL,
     "clean_orders": CLEAN_ORDERS_SQL,

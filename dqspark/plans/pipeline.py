@@ -3,7 +3,7 @@
 ``process_days`` is one plan over all requested days: each feed is cleaned,
 de-duplicated and validated once, the clean customers are written first and
 read back (a written table cuts the lineage and is what events and orders
-judge orphans against), then the other tables, hourly and daily metrics,
+check orphans against), then the other tables, hourly and daily metrics,
 the validation report and the alerts are written.  Alerts read the stored
 metrics history after the day's upsert, so earlier runs' days count.
 """

@@ -1,7 +1,7 @@
 """Lazy stages of the job for a set of raw feeds.
 
 raw -> standardized -> deduped -> validated (tagged) -> clean / quarantine.
-Customers are validated first; events and orders judge orphans against the
+Customers are validated first; events and orders check orphans against the
 same day's clean customers.  Nothing here runs an action.
 """
 

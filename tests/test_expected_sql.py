@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from dqspark.plans import queries as Q
-from dqspark.plans.reference_sql import ORACLE_SQL
+from dqspark.plans.expected_sql import EXPECTED_SQL
 
 
 def norm(v):
@@ -28,11 +28,11 @@ def tables(request, data_root):
     return folder, con
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, tables, name):
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_matches_expected_sql(spark, tables, name):
     folder, con = tables
     df = getattr(Q, name)(spark, folder)
     got = sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
-    exp_rows = con.sql(f"SELECT {', '.join(df.columns)} FROM ({ORACLE_SQL[name]})").fetchall()
+    exp_rows = con.sql(f"SELECT {', '.join(df.columns)} FROM ({EXPECTED_SQL[name]})").fetchall()
     exp = sorted((tuple(norm(x) for x in r) for r in exp_rows), key=repr)
     assert len(got) > 0 and got == exp

@@ -1,4 +1,4 @@
-"""Column functions on small inputs built in the test."""
+"""Column functions on small inputs built in the test (values are made up for the tests)."""
 
 import datetime as dt
 import math

@@ -1,4 +1,7 @@
-"""Validation rules, dedupe ranking and the required-column gate on built rows."""
+"""Validation rules, dedupe ranking and the required-column gate on built rows.
+
+All customer, event and order rows here (ids, emails, times) are made up for the tests.
+"""
 
 import datetime as dt
 
