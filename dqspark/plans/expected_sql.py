@@ -244,3 +244,110 @@ EXPECTED_SQL = {
     "category_breakdowns": CATEGORY_BREAKDOWNS_SQL,
     "duplicate_counts": DUPLICATE_COUNTS_SQL,
 }
+
+INVALID_TIMESTAMP_RATES_SQL = PRELUDE + """,
+ie AS (SELECT ingest_date, avg((event_time_utc IS NULL)::INT) r FROM ev GROUP BY 1),
+io AS (SELECT ingest_date, avg((order_time_utc IS NULL)::INT) r FROM ov GROUP BY 1)
+SELECT d.ingest_date, coalesce(ie.r, 0.0) AS invalid_event_timestamp_rate,
+       coalesce(io.r, 0.0) AS invalid_order_timestamp_rate
+FROM days d LEFT JOIN ie USING (ingest_date) LEFT JOIN io USING (ingest_date)
+"""
+
+QUARANTINE_RATES_SQL = PRELUDE + """,
+r AS (SELECT 'c' f, ingest_date, avg((reject_reason IS NOT NULL)::INT) q FROM cv GROUP BY 2
+      UNION ALL SELECT 'e', ingest_date, avg((reject_reason IS NOT NULL)::INT) FROM ev GROUP BY 2
+      UNION ALL SELECT 'o', ingest_date, avg((reject_reason IS NOT NULL)::INT) FROM ov GROUP BY 2)
+SELECT d.ingest_date,
+  coalesce(max(q) FILTER (WHERE f = 'c'), 0.0) AS quarantine_rate_customers,
+  coalesce(max(q) FILTER (WHERE f = 'e'), 0.0) AS quarantine_rate_events,
+  coalesce(max(q) FILTER (WHERE f = 'o'), 0.0) AS quarantine_rate_orders
+FROM days d LEFT JOIN r USING (ingest_date) GROUP BY d.ingest_date
+"""
+
+LATE_EVENT_COUNTS_SQL = PRELUDE + """
+SELECT ingest_date, count(*)::BIGINT AS events,
+  count(*) FILTER (WHERE event_time_utc::DATE < ingest_date)::BIGINT AS earlier_day,
+  count(*) FILTER (WHERE event_time_utc::DATE = ingest_date)::BIGINT AS on_day,
+  count(*) FILTER (WHERE event_time_utc::DATE > ingest_date)::BIGINT AS later_day,
+  count(*) FILTER (WHERE event_time_utc IS NULL)::BIGINT AS no_time
+FROM ed GROUP BY 1
+"""
+
+CHECK_RANGES_SQL = PRELUDE + """
+SELECT 'events' AS feed, ingest_date, count(*)::BIGINT AS rows,
+  count(*) FILTER (WHERE duration_ms < 0)::BIGINT AS below_min,
+  count(*) FILTER (WHERE duration_ms > 86400000)::BIGINT AS above_max FROM ed GROUP BY 2
+UNION ALL SELECT 'customers', ingest_date, count(*)::BIGINT,
+  count(*) FILTER (WHERE year(created_at_utc) < 1900)::BIGINT,
+  count(*) FILTER (WHERE year(created_at_utc) > year(current_date) + 1)::BIGINT FROM cd GROUP BY 2
+"""
+
+CLEAN_ORDER_AMOUNTS_SQL = PRELUDE + """
+SELECT ingest_date, currency, status, count(*)::BIGINT AS orders, sum(amount) AS amount_sum,
+       max(amount) AS amount_max
+FROM ov WHERE reject_reason IS NULL GROUP BY ALL
+"""
+
+CUSTOMER_BREAKDOWNS_SQL = PRELUDE + """
+SELECT ingest_date, 'country' AS breakdown, country AS category, count(*)::BIGINT AS rows
+  FROM cv WHERE reject_reason IS NULL AND country IS NOT NULL GROUP BY ALL
+UNION ALL SELECT ingest_date, 'status', status, count(*)::BIGINT
+  FROM cv WHERE reject_reason IS NULL AND status IS NOT NULL GROUP BY ALL
+"""
+
+REJECT_TOKEN_COUNTS_SQL = PRELUDE + """,
+v AS (SELECT 'customers' feed, ingest_date, reject_reason FROM cv UNION ALL
+      SELECT 'events', ingest_date, reject_reason FROM ev UNION ALL SELECT 'orders', ingest_date, reject_reason FROM ov),
+t AS (SELECT feed, ingest_date, count(*) n FROM v GROUP BY 1, 2),
+k AS (SELECT feed, ingest_date, unnest(string_split(reject_reason, '|')) AS token FROM v WHERE reject_reason IS NOT NULL)
+SELECT k.feed, k.ingest_date, token, count(*)::BIGINT AS rows, count(*) / any_value(t.n) AS share
+FROM k JOIN t USING (feed, ingest_date) GROUP BY 1, 2, 3
+"""
+
+SPLIT_CLEAN_QUARANTINE_SQL = PRELUDE + """,
+v AS (SELECT 'customers' feed, ingest_date, reject_reason FROM cv UNION ALL
+      SELECT 'events', ingest_date, reject_reason FROM ev UNION ALL SELECT 'orders', ingest_date, reject_reason FROM ov)
+SELECT feed, ingest_date, count(*)::BIGINT AS total, count(*) FILTER (WHERE reject_reason IS NULL)::BIGINT AS clean,
+       count(*) FILTER (WHERE reject_reason IS NOT NULL)::BIGINT AS quarantine
+FROM v GROUP BY 1, 2
+"""
+
+CHECK_AMOUNT_STATUS_SQL = PRELUDE + """
+SELECT ingest_date, status, count(*)::BIGINT AS orders,
+  count(*) FILTER (WHERE amount IS NULL)::BIGINT AS missing_amount,
+  count(*) FILTER (WHERE amount < 0)::BIGINT AS negative_amount,
+  count(*) FILTER (WHERE (status = 'paid' AND amount <= 0) OR (status = 'failed' AND amount > 0)
+                      OR (status IN ('refunded', 'chargeback') AND amount <= 0))::BIGINT AS policy_violations
+FROM od GROUP BY ALL
+"""
+
+DEDUPE_FULL_ROW_SQL = PRELUDE + """,
+e AS (SELECT ingest_date, count(*) n FROM es
+      GROUP BY ingest_date, event_id, customer_id, event_time, event_time_utc, event_type, platform, session_id, duration_ms),
+o AS (SELECT ingest_date, count(*) n FROM os
+      GROUP BY ingest_date, order_id, customer_id, order_time, order_time_utc, amount, currency, status)
+SELECT 'events' AS feed, ingest_date, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows FROM e GROUP BY 2
+UNION ALL SELECT 'orders', ingest_date, sum(n)::BIGINT, count(*)::BIGINT FROM o GROUP BY 2
+"""
+
+CURRENT_CUSTOMERS_SQL = PRELUDE + """
+SELECT customer_id, max(ingest_date) AS last_clean_date,
+  arg_max(email, ingest_date) AS email, arg_max(country, ingest_date) AS country,
+  arg_max(status, ingest_date) AS status, arg_max(created_at_utc, ingest_date) AS created_at_utc,
+  count(*)::BIGINT AS clean_days
+FROM cv WHERE reject_reason IS NULL GROUP BY customer_id
+"""
+
+EXPECTED_SQL.update({
+    "invalid_timestamp_rates": INVALID_TIMESTAMP_RATES_SQL,
+    "quarantine_rates": QUARANTINE_RATES_SQL,
+    "late_event_counts": LATE_EVENT_COUNTS_SQL,
+    "check_ranges": CHECK_RANGES_SQL,
+    "clean_order_amounts": CLEAN_ORDER_AMOUNTS_SQL,
+    "customer_breakdowns": CUSTOMER_BREAKDOWNS_SQL,
+    "reject_token_counts": REJECT_TOKEN_COUNTS_SQL,
+    "split_clean_quarantine": SPLIT_CLEAN_QUARANTINE_SQL,
+    "check_amount_status": CHECK_AMOUNT_STATUS_SQL,
+    "dedupe_full_row": DEDUPE_FULL_ROW_SQL,
+    "current_customers": CURRENT_CUSTOMERS_SQL,
+})
