@@ -58,6 +58,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8), ends.astype(np.int64)
 
 
+def row_slices(column: pa.Array, most_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+    """The column in runs of rows that hold about ``most_bytes`` of text; a longer text is a run of its own."""
+    _, offsets = text_bytes(column)
+    low = 0
+    while low < len(column):
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + most_bytes, "right")) - 1)
+        yield column.slice(low, high - low)
+        low = high
+
+
 def _block_end(data: np.ndarray, offsets: np.ndarray, low: int, end: int) -> int:
     """Where the block that starts at ``low`` ends: after white space or at the end of a text."""
     high = low + BLOCK_BYTES

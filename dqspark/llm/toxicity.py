@@ -18,7 +18,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .shingles import text_bytes, word_hashes
+from .shingles import row_slices, text_bytes, word_hashes
 
 #: Words that address the reader, in the corpus's languages.
 SECOND_PERSON = ("you your yours yourself u ur du dich dir dein deine ihr euch sie ihnen tu te toi ton ta tes vous votre vos "
@@ -53,7 +53,8 @@ def _lookup(words: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _per_text(marked: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Number of marked places between each text's offsets."""
-    return np.diff(np.searchsorted(np.flatnonzero(marked), offsets)).astype(float)
+    bounds = offsets.tolist()
+    return np.array([np.count_nonzero(marked[a:b]) for a, b in zip(bounds, bounds[1:])], float)
 
 
 def text_features(column: pa.Array, lexicon: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -105,7 +106,7 @@ def feature_column(text: Column, lexicon: np.ndarray, weights: np.ndarray) -> Co
     """The :data:`FEATURES` of a text column as a vector."""
     @F.arrow_udf("array<double>")
     def features(column: pa.Array) -> pa.Array:
-        rows = text_features(column, lexicon, weights)
+        rows = np.concatenate([np.empty((0, len(FEATURES))), *(text_features(part, lexicon, weights) for part in row_slices(column))])
         return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * len(FEATURES)), pa.array(rows.ravel()))
     return array_to_vector(features(text))
 
