@@ -14,6 +14,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -49,20 +50,27 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words = np.empty(0, np.uint64)
+        # Hashes of the known words in ascending order, each with its place in the lists of starts and sizes.
+        self.words, self.places = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.starts = self.sizes = np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
 
     def _learn(self, words: np.ndarray, texts: list[str]) -> None:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        starts = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))])
-        self.words = np.concatenate([self.words, words])
-        order = np.argsort(self.words)
-        self.words = self.words[order]
-        self.starts = np.concatenate([self.starts, starts])[order]
-        self.sizes = np.concatenate([self.sizes, sizes])[order]
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+        at = np.searchsorted(self.words, words)
+        self.places = np.insert(self.places, at, np.arange(len(self.sizes) - len(words), len(self.sizes)))
+        self.words = np.insert(self.words, at, words)
+
+    def _find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the words and whether they are known."""
+        if not len(self.words):
+            return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return self.places[at], self.words[at] == words
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids in text order, and the number of each text's; null and blank texts have none."""
@@ -71,14 +79,15 @@ class WordEncoder:
         if not blocks:
             return np.empty(0, np.uint32), np.zeros(len(column), np.int64)
         words, starts, ends = map(np.concatenate, zip(*blocks))
-        distinct, first = np.unique(words, return_index=True)
-        new = ~np.isin(distinct, self.words)
-        if new.any():
-            self._learn(distinct[new], [data[a:b].tobytes().decode() for a, b in zip(starts[first[new]], ends[first[new]])])
-        at = np.searchsorted(self.words, words)
-        sizes = self.sizes[at]
+        places, known = self._find(words)
+        if not known.all():
+            new = np.flatnonzero(~known)
+            distinct, first = np.unique(words[new], return_index=True)
+            self._learn(distinct, [data[a:b].tobytes().decode() for a, b in zip(starts[new[first]].tolist(), ends[new[first]].tolist())])
+            places[new] = self._find(words[new])[0]
+        sizes = self.sizes[places]
         before = np.cumsum(sizes) - sizes
-        ids = self.ids[np.repeat(self.starts[at] - before, sizes) + np.arange(int(sizes.sum()))]
+        ids = self.ids[np.repeat(self.starts[places] - before, sizes) + np.arange(int(sizes.sum()))]
         text = np.searchsorted(offsets, starts, "right") - 1
         counts = np.bincount(text, sizes, len(column)).astype(np.int64)
         whole = data[int(offsets[0]):int(offsets[-1])].tobytes()
