@@ -27,7 +27,7 @@ ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?)?$"
 
 # Other text shapes that parse, in order: (regex over the stripped text, Spark pattern).
 TIME_FORMATS = (
-    (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}$", "M/d/yyyy H:mm:ss"),
+    (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$", "MM/dd/yyyy HH:mm:ss"),
     (r"^[A-Z][a-z]{2} \d{1,2} \d{4} \d{1,2}:\d{2}(AM|PM)$", "MMM d yyyy h:mma"),
 )
 
@@ -48,12 +48,12 @@ def parse_stripped_timestamp(s: Column, formats=TIME_FORMATS) -> Column:
     ``s`` should be a plain column reference: it is referenced several times.
     """
     n = F.length(s)
-    as_long = s.cast("long")
+    as_long = s.try_cast("long")
     epoch = (F.when(as_long >= F.lit(EPOCH_MILLIS_FROM),
                     F.when(as_long <= F.lit(_MAX_EPOCH_SECONDS * 1000 + 999), F.timestamp_millis(as_long)))
              .when(as_long <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(as_long)))
     digits = (F.when(n == 8, F.try_to_timestamp(s, F.lit("yyyyMMdd")))
-              .when((n >= 10) & (n <= 18), epoch))
+              .when(n >= 10, epoch))
 
     parsed = F.lit(None).cast("timestamp")
     for regex, pattern in reversed(formats):

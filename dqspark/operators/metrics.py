@@ -143,7 +143,7 @@ def duplicate_row_rate(df: DataFrame, columns: Sequence[str] | None) -> DataFram
 
     Returns None when no requested column exists (the rate is then 0.0).
     """
-    cols = [c for c in (columns or df.columns) if c in df.columns and c != DAY]
+    cols = [c for c in (df.columns if columns is None else columns) if c in df.columns and c != DAY]
     if not cols:
         return None
     per = df.groupBy(DAY, *cols).agg(F.count(F.lit(1)).alias("_n"))

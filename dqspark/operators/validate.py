@@ -42,7 +42,7 @@ def attach_customer_match(df: DataFrame, clean_customers: DataFrame | None,
     still switch to a broadcast at run time or split a hot customer's
     partition (skew join).
     """
-    if clean_customers is None or "customer_id" not in df.columns:
+    if clean_customers is None or "customer_id" not in df.columns or "customer_id" not in clean_customers.columns:
         return df.withColumn(KNOWN_CUSTOMER, F.lit(None).cast("boolean"))
     keys = customer_keys(clean_customers)
     if days_in_plan is not None and days_in_plan * MAX_CUSTOMER_IDS_PER_DAY <= BROADCAST_KEY_LIMIT:

@@ -50,11 +50,11 @@ def resolve_days(date=None, start=None, end=None) -> list[_dt.date]:
     return [s + _dt.timedelta(days=i) for i in range((e - s).days + 1)]
 
 
-def days_with_deliveries(raw: RawFeeds, days: Sequence[_dt.date]) -> list[_dt.date]:
-    """Requested days for which at least one feed delivered rows (small result)."""
-    if not days:
+def days_with_deliveries(raw: RawFeeds, days: Sequence[_dt.date] | None = None) -> list[_dt.date]:
+    """Days, of the requested ones or of all, for which at least one feed delivered rows (small result)."""
+    if days is not None and not days:
         return []
-    r = raw.for_days(days)
+    r = raw if days is None else raw.for_days(days)
     found = (r.customers.select(PARTITION_DATE).unionByName(r.events.select(PARTITION_DATE))
              .unionByName(r.orders.select(PARTITION_DATE)).distinct().collect())
     return sorted(row[0] for row in found)

@@ -149,7 +149,10 @@ def keep_null_key_rows(spark, root):
 
 
 def flag_orphans(spark, root):
-    st = stages(spark, root)
+    return flag_orphans_of(stages(spark, root))
+
+
+def flag_orphans_of(st: FeedStages) -> DataFrame:
     parts = []
     for feed in ("events", "orders"):
         m = V.attach_customer_match(st.cleaned(feed), st.customers_clean)
@@ -347,7 +350,7 @@ def _clean_volume(st: FeedStages) -> DataFrame:
 
 
 def alert_hour_coverage(spark, root):
-    st = stages(spark, root, materialize=True)
+    st = stages(spark, root)
     cov = A.hour_coverage(st.run_days(), M.hourly_event_counts(st.clean("events")))
     return cov.where(F.col("severity").isNotNull())
 
@@ -395,6 +398,58 @@ def late_event_counts(spark, root):
         F.count_if(d.isNull()).alias("no_time"))
 
 
+def late_order_counts(spark, root):
+    """Per day, deduped orders whose UTC order date lies before, on or after the ingest date, or is unknown."""
+    orders = stages(spark, root).cleaned("orders")
+    date = F.to_date("order_time_utc")
+    return orders.groupBy(DAY).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(date < F.col(DAY)).alias("earlier_day"),
+        F.count_if(date == F.col(DAY)).alias("on_day"), F.count_if(date > F.col(DAY)).alias("later_day"),
+        F.count_if(date.isNull()).alias("no_time"))
+
+
+def session_event_counts(spark, root):
+    """Rows, distinct events and repeats per session and day, to find sessions split across days or delivered twice.
+
+    Events are counted first, so a session is only ever a few partial counts in one task.
+    """
+    configure(spark)
+    events = load_raw_feeds(spark, root).events.where(has_text("session_id"))
+    event_id = F.when(has_text("event_id"), strip("event_id"))
+    per_event = events.groupBy(strip("session_id").alias("session_id"), F.col(PARTITION_DATE).alias(DAY), event_id.alias("_event")).count()
+    per_day = per_event.groupBy("session_id", DAY).agg(
+        F.sum("count").alias("rows"), F.count("_event").alias("events"),
+        F.coalesce(F.sum(F.when(F.col("_event").isNotNull(), F.col("count") - 1)), F.lit(0)).alias("repeated_rows"))
+    dates = F.count(F.lit(1)).over(Window.partitionBy("session_id"))
+    return per_day.withColumn("ingest_dates", dates)
+
+
+def orphan_customer_ids(spark, root):
+    """Unknown customer ids of each day with their event and order rows, and whether the day's snapshot had them at all."""
+    st = stages(spark, root)
+    rows = flag_orphans_of(st).where("is_orphan").groupBy(DAY, "customer_id").agg(
+        F.count_if(F.col("feed") == "events").alias("event_rows"), F.count_if(F.col("feed") == "orders").alias("order_rows"))
+    delivered = (st.validated("customers").where(has_text("customer_id")).select(DAY, "customer_id").distinct()
+                 .withColumn("_delivered", F.lit(True)))
+    return rows.join(delivered, [DAY, "customer_id"], "left").select(
+        DAY, "customer_id", "event_rows", "order_rows", F.coalesce("_delivered", F.lit(False)).alias("in_snapshot"))
+
+
+def delivery_file_audit(spark, root):
+    """Account for every delivered row of a file: repeated, clean, quarantined, or superseded by another line with its id."""
+    st = stages(spark, root)
+    parts = []
+    for feed in FEED_NAMES:
+        lines = st.raw.feed(feed).groupBy(F.col(PARTITION_DATE).alias(DAY), "file_name", "line_no").count()
+        files = lines.groupBy(DAY, "file_name").agg(F.sum("count").alias("rows"), F.sum(F.col("count") - 1).alias("repeated"))
+        clean = F.col(REJECT_REASON).isNull()
+        kept = st.validated(feed).groupBy(DAY, "file_name").agg(F.count_if(clean).alias("clean"), F.count_if(~clean).alias("quarantined"))
+        both = files.join(kept, [DAY, "file_name"], "left").fillna(0, ["clean", "quarantined"])
+        parts.append(both.select(F.lit(feed).alias("feed"), DAY, "file_name", "rows", "repeated", "clean", "quarantined",
+                                 (F.col("rows") - F.col("repeated") - F.col("clean") - F.col("quarantined")).alias("superseded")))
+    return _union(parts)
+
+
 def cross_day_duplicate_ids(spark, root):
     ev = stages(spark, root).cleaned("events").where(has_text("event_id"))
     t = F.col("event_time_utc")

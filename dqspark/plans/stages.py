@@ -44,6 +44,9 @@ class FeedStages:
     def deduped(self, feed: str) -> DataFrame:
         spec = self.specs[feed]
         std = self.standardized(feed)
+        if spec.key not in std.columns:
+            # The column gate quarantines the whole delivery; there is no id to choose a best row by.
+            return std
         if self.keep_null_keys and feed != "customers":
             return dedupe.best_row_keep_missing(std, spec)
         return dedupe.best_row(std, spec)

@@ -64,7 +64,8 @@ class OutputStore:
         if not days:
             return
         fmt = self.format(dataset)
-        writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Few files for each day; adaptive execution splits a large day and merges small ones.
+        writer = (df.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                   .partitionBy(DAY))
         empty = df.limit(0).drop(DAY)
         if days_with_rows is None:

@@ -18,7 +18,6 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         path = tempfile.mkdtemp(prefix="run-")
-        s.conf.set("spark.checkpoint.dir", path)
         s.sparkContext.setCheckpointDir(path)
     yield s
 

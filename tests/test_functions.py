@@ -35,31 +35,29 @@ def test_read_rule(spark):
 
 
 @pytest.mark.parametrize("email,ok", [
-    ("user@example.com", True), ("not-an-email", False), ("a@b", False), ("a b@c.d", False),
-    ("a@@b.co", False), ("ab.co", False), (" a@b.co ", True), ("zoë.k@example.net", True), (None, False)])
+    ("lena.k7@mail.example.org", True), ("lena.mail.example.org", False), ("lena@localhost", False), ("le na@example.org", False),
+    ("lena@@example.org", False), ("\tlena@example.org ", True), ("jürgen@example.net", True), ("", False), (None, False)])
 def test_valid_email(spark, email, ok):
     assert values(spark, is_valid_email, [email]) == [ok]
 
 
 def test_currency(spark):
-    got = values(spark, C.standardize_currency, ["USD", "usd", "$", "EUR", "???", "bitcoin", "US $", "€",
-                                                  " USD ", "Eur\t", "us$", "GBP", None, ""])
-    assert got == ["USD", "USD", "USD", "EUR", None, None, "USD", "EUR", "USD", "EUR", "USD", None, None, None]
+    got = values(spark, C.standardize_currency, ["uSd", "\t$", "eUR ", "€\n", "CHF", "yen", "us$ ", "$$", None, " "])
+    assert got == ["USD", "USD", "EUR", "EUR", None, None, "USD", None, None, None]
 
 
 def test_platform_country_status(spark):
-    assert values(spark, C.standardize_platform, ["iphone", "web", "smart_tv", "AND", " Web ", "Android\t", None]) \
-        == ["ios", "web", None, "android", "web", "android", None]
-    assert values(spark, C.standardize_country, ["United States", "UK", "Mars", "BR", "N/A", "usa", "u.s.", " india "]) \
-        == ["US", "GB", None, None, None, "US", None, "IN"]
-    assert values(spark, C.standardize_order_status, ["succeeded", "processing", "PAID", " Paid ", "chargeback", ""]) \
-        == ["paid", None, "paid", "paid", "chargeback", None]
+    assert values(spark, C.standardize_platform, ["iPHONE ", "Browser", "fridge", "\tand", "WEB", "webb", None]) \
+        == ["ios", "web", None, "android", "web", None, None]
+    assert values(spark, C.standardize_country, ["UNITED states", " uk", "Narnia", "FR", "uSa", "India\t", "great britain"]) \
+        == ["US", "GB", None, None, "US", "IN", "GB"]
+    assert values(spark, C.standardize_order_status, ["Succeeded ", "on hold", "pAID", "\nrefunded", "CHARGEBACK", None]) \
+        == ["paid", None, "paid", "refunded", "chargeback", None]
 
 
 def test_customer_id(spark):
-    got = values(spark, extract_customer_id, ["c12345", "12345", "customer_123", "unknown_c00177", "C123456",
-                                               "c1", " C01234 ", "ref:c01234/x", "cust_01234", None, ""])
-    assert got == ["c12345", None, None, "c00177", "c12345", None, "c01234", "c01234", None, None, None]
+    got = values(spark, extract_customer_id, ["c40718", "40718", "client-407", "old_c40718", "C407189", "c4071", "\tC40718", "<c40718>", None, " "])
+    assert got == ["c40718", None, None, "c40718", "c40718", None, "c40718", "c40718", None, None]
 
 
 @pytest.mark.parametrize("raw,expected", [
@@ -81,19 +79,20 @@ def ts(*a):
 
 
 @pytest.mark.parametrize("raw,expected", [
-    ("2025-12-10T10:00:00-05:00", ts(2025, 12, 10, 15, 0)),
-    ("2025-01-10T00:00:00Z", ts(2025, 1, 10)),
+    ("2024-02-29T20:15:00-05:00", ts(2024, 3, 1, 1, 15)),
+    ("2023-07-31T23:59:59Z", ts(2023, 7, 31, 23, 59, 59)),
     ("2026-03-04T21:30:00+05:30", ts(2026, 3, 4, 16, 0)),
     ("2026-03-02 18:38:34", ts(2026, 3, 2, 18, 38, 34)),
     ("2026-03-02", ts(2026, 3, 2)),
-    ("20251210", ts(2025, 12, 10)),
-    ("1765360800", ts(2025, 12, 10, 10, 0)),
-    ("1765360800000", ts(2025, 12, 10, 10, 0)),
-    ("01/07/2025 01:00:00", ts(2025, 1, 7, 1, 0)),
-    ("Jan 10 2025 5:30PM", ts(2025, 1, 10, 17, 30)),
+    ("20240229", ts(2024, 2, 29)),
+    ("1700000000", ts(2023, 11, 14, 22, 13, 20)),
+    ("1700000000500", ts(2023, 11, 14, 22, 13, 20, 500000)),
+    ("0000000000001700000000", ts(2023, 11, 14, 22, 13, 20)),
+    ("08/09/2024 07:06:05", ts(2024, 8, 9, 7, 6, 5)), ("8/9/2024 7:06:05", None), ("08/09/2024 7:06:05", None),
+    ("Aug 9 2024 12:05AM", ts(2024, 8, 9, 0, 5)),
     ("Mar 2 2026 1:24AM", ts(2026, 3, 2, 1, 24)),
-    ("not a date", None), ("not-a-date", None), ("20251301", None), ("2025", None), ("202512", None),
-    ("1899-12-31", None), ("99999999999", None), ("2026-02-30 10:00:00", None), ("25:61:00", None),
+    ("soon", None), ("20240230", None), ("1999", None), ("240229", None), ("123456789", None),
+    ("1899-11-30", None), ("99999999999", None), ("2026-02-30 10:00:00", None), ("25:61:00", None),
     ("2099-01-01", None), ("3024-01-01 00:00:00", None), ("", None), (" ", None), (None, None),
     ("0", None), ("12345", None), ("99999999999999999999999", None)])
 def test_timestamps(spark, raw, expected):

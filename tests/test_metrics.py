@@ -90,9 +90,9 @@ def test_coverage_alerts(spark):
 
 
 def test_volume_drop(spark):
-    hist = spark.createDataFrame([(D1, 1000), (D2, 100)], "ingest_date date, events_clean long")
+    hist = spark.createDataFrame([(D1, 640), (D2, 160)], "ingest_date date, events_clean long")
     got = A.volume_drop(hist).collect()
-    assert len(got) == 1 and got[0].ingest_date == D2 and got[0].drop_ratio == pytest.approx(0.9)
+    assert len(got) == 1 and got[0].ingest_date == D2 and got[0].drop_ratio == pytest.approx(0.75)
     healthy = spark.createDataFrame([(D1, 2300), (D2, 2400)], "ingest_date date, events_clean long")
     assert A.volume_drop(healthy).count() == 0
 
@@ -109,7 +109,7 @@ def test_trailing_median_uses_available_days(spark):
 
 def test_alert_flags_order_and_documents(spark):
     from dqspark.operators.daily import alert_documents
-    hist = spark.createDataFrame([(D1, 1000), (D2, 100)], "ingest_date date, events_clean long")
+    hist = spark.createDataFrame([(D1, 640), (D2, 160)], "ingest_date date, events_clean long")
     h = hourly(spark, [(D1, dt.datetime(2026, 3, 2, h), 5) for h in range(24)])
     al = A.partial_load_alerts(days(spark, D1, D2), h, hist)
     flags = {r.ingest_date: [f.type for f in r.flags] for r in al.collect()}
