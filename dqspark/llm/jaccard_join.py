@@ -9,8 +9,9 @@ Hamming distance bounds the symmetric difference from below.
 2. *Pigeonhole join*: the sketch is cut into parts of a few shingles each, by
    size band.  Sets with a similarity of 0.75 differ in at most 2/7 of a shingle for each
    that one of them has on average, so many parts are free of differences and equal.
-   A set's first parts are its join keys; among the sets with an equal part, each links to the first
-   and to the next one, so a part shared by n sets gives at most 2 n candidates.
+   A set's first parts are its join keys; among the sets with an equal part, each is compared with the first
+   and with the four before it, so a part shared by n sets gives at most 5 n candidates.  A link inside
+   a large group can go untested, but it counts only if no other links join its ends.
    The chance that a pair at the threshold has no equal part is below
    0.00001, and it falls fast with rising similarity.
 3. *Verify*: sizes and sketch distance rule out most false candidates; the rest are
@@ -36,6 +37,8 @@ PARTS = 48
 #: Shingles in a part, for the smallest sets of a band; those of the largest have twice as many.
 PART_SIZE = 2.5
 SMALLEST_BAND = 3
+#: Sets before it, in order of identity, that a set is compared with where they share a part.
+NEIGHBOURS = 4
 
 
 def _sets(words: int):
@@ -127,7 +130,7 @@ def similar_sets(texts: DataFrame, sets: DataFrame, words: int, percent: int) ->
     keys = texts.select("text").mapInArrow(_keys(words, percent / 100), "key long, set_id long")
     order = Window.partitionBy("key").orderBy("set_id")
     first = F.first("set_id").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    pairs = (keys.select("set_id", F.array(first, F.lag("set_id").over(order)).alias("others"))
+    pairs = (keys.select("set_id", F.array(first, *(F.lag("set_id", n).over(order) for n in range(1, NEIGHBOURS + 1))).alias("others"))
              .where(F.col("others")[0] != F.col("set_id"))
              .select(F.explode("others").alias("a"), F.col("set_id").alias("b"))
              .where("a < b").distinct())
