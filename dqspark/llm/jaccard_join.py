@@ -9,14 +9,17 @@ Hamming distance bounds the symmetric difference from below.
 2. *Pigeonhole join*: the sketch is cut into parts of a few shingles each, by
    size band.  Sets with a similarity of 0.75 differ in at most 2/7 of a shingle for each
    that one of them has on average, so many parts are free of differences and equal.
-   A set's first parts are its join keys; among the sets with an equal part, each is compared with the first
-   and with the four before it, so a part shared by n sets gives at most 5 n candidates.  A link inside
-   a large group can go untested, but it counts only if no other links join its ends.
    The chance that a pair at the threshold has no equal part is below
    0.00001, and it falls fast with rising similarity.
 3. *Verify*: sizes and sketch distance rule out most false candidates; the rest are
    decided on their whole shingle sets.
 4. Connected components of the links form the groups.
+
+Steps 2 to 4 run twice.  First, each set is compared with one other set for each part
+it shares, which joins most copies.  Then the sets that share a part but are still in different
+groups are compared with each other.  A part shared by many such sets has them sorted by
+their smallest shingle hash, which similar sets mostly have in common, and each is compared with
+the nearest ones before it; every part sorts by another hash out of eight.
 """
 
 from __future__ import annotations
@@ -37,8 +40,10 @@ PARTS = 48
 #: Shingles in a part, for the smallest sets of a band; those of the largest have twice as many.
 PART_SIZE = 2.5
 SMALLEST_BAND = 3
-#: Sets before it, in order of identity, that a set is compared with where they share a part.
-NEIGHBOURS = 4
+#: Hash functions whose smallest values sort the sets that share a part.
+ORDERS = 8
+#: Sets before it, in that order, that a set is compared with where they share a part but no group.
+NEIGHBOURS = 32
 
 
 def _sets(words: int):
@@ -58,8 +63,15 @@ def _sets(words: int):
     return run
 
 
-def band_keys(tokens: np.ndarray, sizes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and key of every part that isn't empty.
+def smallest_hashes(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The smallest value of each of the ``ORDERS`` hash functions over every text's tokens; no text may be empty."""
+    starts = np.cumsum(sizes) - sizes
+    factors = mix(np.arange(1, ORDERS + 1, dtype=np.uint64)) | np.uint64(1)
+    return np.stack([np.minimum.reduceat(tokens * factor, starts) for factor in factors], axis=1)
+
+
+def band_keys(tokens: np.ndarray, sizes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, key and number of every part that isn't empty.
 
     Sets are in bands of sizes from 3 * 2^k to twice that; a set whose partners may lie in
     the next band has parts there too.
@@ -67,7 +79,7 @@ def band_keys(tokens: np.ndarray, sizes: np.ndarray, similarity: float) -> tuple
     sizes = sizes.astype(np.int64)
     band = np.floor(np.log2(np.maximum(sizes, SMALLEST_BAND) / SMALLEST_BAND)).astype(np.int64)
     above = np.floor(sizes / similarity + 1e-9) >= SMALLEST_BAND * 2.0 ** (band + 1)
-    texts, keys = [], []
+    texts, keys, numbers = [], [], []
     for up in (0, 1):
         taken = np.flatnonzero((sizes / similarity >= SMALLEST_BAND) & (above if up else True))
         if not len(taken):
@@ -91,11 +103,14 @@ def band_keys(tokens: np.ndarray, sizes: np.ndarray, similarity: float) -> tuple
         place = (band[taken][filled // PARTS] + up) * PARTS + filled % PARTS
         texts.append(taken[filled // PARTS])
         keys.append(mix(content[filled] + mix(place.astype(np.uint64))))
-    return (np.concatenate(texts), np.concatenate(keys)) if texts else (np.empty(0, np.int64), np.empty(0, np.uint64))
+        numbers.append(filled % PARTS)
+    if not texts:
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
+    return np.concatenate(texts), np.concatenate(keys), np.concatenate(numbers)
 
 
 def _keys(words: int, similarity: float):
-    """Rows ``key, set_id`` of Arrow batches ``text``; a set that a task has met before is left out."""
+    """Rows ``key, near, set_id`` of Arrow batches ``text``; a set that a task has met before is left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = np.empty(0, np.uint64)
         for batch in batches:
@@ -104,15 +119,58 @@ def _keys(words: int, similarity: float):
             new = np.zeros(len(ids), bool)
             new[np.unique(ids, return_index=True)[1]] = True
             new &= ~np.isin(ids, met) & (sizes > 0)
+            if not new.any():
+                continue
             met = np.concatenate([met, ids[new]])
-            texts, keys = band_keys(tokens[np.repeat(new, sizes)], sizes[new], similarity)
+            tokens = tokens[np.repeat(new, sizes)]
+            texts, keys, numbers = band_keys(tokens, sizes[new], similarity)
+            near = smallest_hashes(tokens, sizes[new])[texts, numbers % ORDERS]
             for low in range(0, len(keys), 1 << 18):
                 cut = slice(low, low + (1 << 18))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[cut].view(np.int64)), pa.array(ids[new][texts[cut]].view(np.int64))], ["key", "set_id"])
+                    [pa.array(column.view(np.int64)) for column in (keys[cut], near[cut], ids[new][texts[cut]])],
+                    ["key", "near", "set_id"])
     return run
 
 
+def _neighbours(percent: int):
+    """Pairs ``a, b`` that may be linked, of rows ``key, set_id, root, n, sketch`` in order.
+
+    Rows are compared with the ``NEIGHBOURS`` rows before them, across batches too.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = [batch.column(i).to_numpy() for i in range(4)]
+            rows.append(batch.column(4).flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS))
+            old = len(kept[0]) if kept else 0
+            if kept:
+                rows = [np.concatenate(both) for both in zip(kept, rows)]
+            key, ids, root, n, sketch = rows
+            kept = [column[-NEIGHBOURS:] for column in rows]
+            found = [np.empty((0, 2), np.int64)]
+            for back in range(1, NEIGHBOURS + 1):
+                at = np.arange(max(old, back), len(key))
+                at = at[(key[at] == key[at - back]) & (root[at] != root[at - back])]
+                at = at[100 * np.minimum(n[at], n[at - back]) >= percent * np.maximum(n[at], n[at - back])]
+                bits = np.bitwise_count(sketch[at] ^ sketch[at - back]).sum(axis=1, dtype=np.int64)
+                at = at[bits <= most_different(n[at] + n[at - back], percent)]
+                found.append(np.stack([ids[at], ids[at - back]], axis=1))
+            pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+    return run
+
+
+def most_different(total, percent: int):
+    """Shingles that only one of two linked sets has, at most, by the sum of their sizes.
+
+    |A u B| >= 100/(100+p) (|A|+|B|) at a similarity of p percent, and the rest of the sum is shared.
+    """
+    return (100 - percent) * total / (100 + percent)
+
+
 def _tokens(words: int):
     """Rows ``set_id, tokens`` of Arrow batches ``text``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,24 +183,14 @@ def _tokens(words: int):
     return run
 
 
-def similar_sets(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Linked pairs ``a, b`` of set identities; together they connect all sets that links connect."""
-    keys = texts.select("text").mapInArrow(_keys(words, percent / 100), "key long, set_id long")
-    order = Window.partitionBy("key").orderBy("set_id")
-    first = F.first("set_id").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    pairs = (keys.select("set_id", F.array(first, *(F.lag("set_id", n).over(order) for n in range(1, NEIGHBOURS + 1))).alias("others"))
-             .where(F.col("others")[0] != F.col("set_id"))
-             .select(F.explode("others").alias("a"), F.col("set_id").alias("b"))
-             .where("a < b").distinct())
-    known = sets.where("n > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+def verified(pairs: DataFrame, known: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of set identities whose sets are as similar as asked."""
     side = lambda name: known.select(F.col("set_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
     distance = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                            F.lit(0), lambda total, bits: total + bits)
-    # |A u B| >= 100/(100+p) (|A|+|B|) at a similarity of p percent, and the rest of the sum is shared.
-    most = F.floor((100 - percent) * (F.col("n_a") + F.col("n_b")) / (100 + percent))
     pairs = (pairs.join(side("a"), "a").join(side("b"), "b")
-             .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (distance <= most))
+             .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+                    & (distance <= most_different(F.col("n_a") + F.col("n_b"), percent)))
              .select("a", "b").checkpoint())
     needed = pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")
     holders = known.join(needed, "set_id").select("doc_id")
@@ -156,6 +204,36 @@ def similar_sets(texts: DataFrame, sets: DataFrame, words: int, percent: int) ->
             .where(100 * shared >= percent * union).select("a", "b"))
 
 
+def shared_parts(keys: DataFrame) -> DataFrame:
+    """Rows ``key, near, first, set_id``: the sets of every key that two or more sets have, and one set of them."""
+    order = Window.partitionBy("key").orderBy("near", "set_id")
+    me, first = F.struct("near", "set_id"), F.col("first")
+    return (keys.select("key", me.alias("me"), F.first(me).over(order).alias("first"), F.lag(me).over(order).alias("before"))
+            .where("me <> first and me <> before")
+            .select("key", "first", F.explode(F.when(F.col("before") == first, F.array("first", "me"))
+                                              .otherwise(F.array("me"))).alias("me"))
+            .select("key", "me.near", F.col("first.set_id").alias("first"), "me.set_id"))
+
+
+def similar_sets(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Linked pairs ``a, b`` of set identities; together they connect all sets that links connect."""
+    known = sets.where("n > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    keys = texts.select("text").mapInArrow(_keys(words, percent / 100), "key long, near long, set_id long")
+    parts = shared_parts(keys).checkpoint()
+    pairs = parts.where("first <> set_id").select(F.least("first", "set_id").alias("a"), F.greatest("first", "set_id").alias("b"))
+    groups = connected_components(verified(pairs.distinct(), known, texts, words, percent))
+    same_key = Window.partitionBy("key")
+    apart = (parts.join(groups.toDF("set_id", "root"), "set_id", "left")
+             .select("key", "near", "set_id", F.coalesce("root", "set_id").alias("root"))
+             .select("*", F.min("root").over(same_key).alias("low"), F.max("root").over(same_key).alias("high"))
+             .where("low < high").join(known, "set_id"))
+    # By ranges, so that a key with very many sets is spread over tasks.
+    more = (apart.repartitionByRange("key", "near", "set_id").sortWithinPartitions("key", "near", "set_id")
+            .select("key", "set_id", "root", "n", "sketch").mapInArrow(_neighbours(percent), "a long, b long").distinct())
+    return groups.toDF("a", "b").union(verified(more, known, texts, words, percent))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           words: int = 5, percent: int = 75) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.

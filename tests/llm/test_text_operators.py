@@ -76,6 +76,23 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == expected_groups(texts)
 
 
+def test_near_duplicates_in_a_crowd_match_all_pairs(spark):
+    # Texts made up for the test: all share many words, and only some are similar enough to be linked.
+    rng = random.Random(5)
+    texts = [" ".join(f"x{rng.random()}" if rng.random() < rng.choice((0.01, 0.05, 0.1)) else f"w{k}" for k in range(120))
+             for _ in range(150)]
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(116)} for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicate_groups(docs).collect()}
+    assert got == dict(enumerate(group))
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert jaccard_join.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
