@@ -134,8 +134,7 @@ def validation_report(days: DataFrame, validated: dict[str, DataFrame],
     parts = []
     for feed in ("customers", "events", "orders"):
         v = validated[feed]
-        vol = M.feed_volume(v, "x")
-        r = days.join(vol, DAY, "left").join(M.reasons_map(v), DAY, "left")
+        r = days.join(M.volume_by_reason(v), DAY, "left")
         if duplicate_sources and feed in duplicate_sources:
             std, spec = duplicate_sources[feed]
             r = r.join(M.duplicate_counts(std, spec).select(
@@ -144,7 +143,7 @@ def validation_report(days: DataFrame, validated: dict[str, DataFrame],
             r = r.withColumns({"dup_full_row": F.lit(0).cast("long"), "dup_id": F.lit(0).cast("long")})
         parts.append(r.select(
             DAY, F.lit(feed).alias("feed"),
-            *[F.coalesce(F.col(f"x_{k}"), F.lit(0).cast("long")).alias(k) for k in ("total", "clean", "quarantine")],
+            *[F.coalesce(F.col(k), F.lit(0).cast("long")).alias(k) for k in ("total", "clean", "quarantine")],
             F.coalesce(F.col("by_reason"), M.empty_count_map()).alias("by_reason"),
             F.coalesce("dup_full_row", F.lit(0).cast("long")).alias("dup_full_row"),
             F.coalesce("dup_id", F.lit(0).cast("long")).alias("dup_id")))

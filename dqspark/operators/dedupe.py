@@ -52,11 +52,12 @@ def distinct_rows(df: DataFrame, spec: FeedSpec) -> DataFrame:
 
 def dedupe_audit(df: DataFrame, spec: FeedSpec) -> DataFrame:
     """Per ``(ingest_date, key)`` group: rows, distinct lines and the winning line."""
-    ranked = rank_within_key(df, spec)
-    return (ranked.groupBy(DAY, spec.key)
+    # The greatest struct is the best row: nulls are least, as in the ranking's order.
+    best = F.max(F.struct(*[level.alias(_RANK.format(i)) for i, level in enumerate(spec.ranking(df))], FILE_NAME, LINE_NO))
+    return (df.groupBy(DAY, spec.key)
             .agg(F.count(F.lit(1)).alias("group_rows"),
                  F.count_distinct(FILE_NAME, LINE_NO).alias("distinct_lines"),
-                 F.max_by(F.struct(FILE_NAME, LINE_NO), -F.col("_row_rank")).alias("_w"))
+                 best.alias("_w"))
             .select(DAY, spec.key, "group_rows", "distinct_lines",
                     F.col("_w.file_name").alias("winner_file_name"),
                     F.col("_w.line_no").alias("winner_line_no")))

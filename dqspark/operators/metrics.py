@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,21 +83,25 @@ def reject_reason_counts(validated: DataFrame, feed: str) -> DataFrame:
 
 def reject_token_counts(validated: DataFrame, feed: str) -> DataFrame:
     """Quarantined rows per single token, with their share of the day's rows."""
-    totals = validated.groupBy(DAY).agg(F.count(F.lit(1)).alias("_total"))
-    tokens = (validated.where(F.col(REJECT_REASON).isNotNull())
-              .select(DAY, F.explode(F.array_distinct(F.split(REJECT_REASON, r"\|"))).alias("token"))
-              .groupBy(DAY, "token").agg(F.count(F.lit(1)).alias("rows")))
-    return (tokens.join(totals, DAY)
+    # The rest works on the few rows of a count by whole reason.
+    reasons = (validated.groupBy(DAY, REJECT_REASON).agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_total", F.sum("_n").over(Window.partitionBy(DAY))))
+    tokens = (reasons.where(F.col(REJECT_REASON).isNotNull())
+              .select(DAY, "_n", "_total", F.explode(F.array_distinct(F.split(REJECT_REASON, r"\|"))).alias("token"))
+              .groupBy(DAY, "token").agg(F.sum("_n").alias("rows"), F.max("_total").alias("_total")))
+    return (tokens
             .select(F.lit(feed).alias("feed"), DAY, "token", "rows",
                     rate(F.col("rows"), F.col("_total")).alias("share")))
 
 
-def reasons_map(validated: DataFrame) -> DataFrame:
-    """Per day: map of whole reason string to count."""
-    counts = (validated.where(F.col(REJECT_REASON).isNotNull())
-              .groupBy(DAY, REJECT_REASON).agg(F.count(F.lit(1)).alias("n")))
-    return counts.groupBy(DAY).agg(
-        F.map_from_entries(F.collect_list(F.struct(REJECT_REASON, "n"))).alias("by_reason"))
+def volume_by_reason(validated: DataFrame) -> DataFrame:
+    """Per day: total, clean and quarantine rows, and a map of whole reason string to count."""
+    failed = F.col(REJECT_REASON).isNotNull()
+    count = lambda rows: F.coalesce(F.sum(rows), F.lit(0).cast("long"))
+    return (validated.groupBy(DAY, REJECT_REASON).agg(F.count(F.lit(1)).alias("n")).groupBy(DAY)
+            .agg(count("n").alias("total"), count(F.when(~failed, F.col("n"))).alias("clean"),
+                 count(F.when(failed, F.col("n"))).alias("quarantine"),
+                 F.map_from_entries(F.collect_list(F.when(failed, F.struct(REJECT_REASON, "n")))).alias("by_reason")))
 
 
 # --------------------------------------------------------------- duplicates
@@ -173,9 +177,12 @@ def active_customers(days: DataFrame, clean_events: DataFrame, clean_orders: Dat
     return out.select(DAY, "active_customers_events", "active_customers_orders")
 
 
-def null_share(df: DataFrame, cols: dict[str, str]) -> DataFrame:
-    """Per day: share of nulls for each ``output name -> column``."""
-    return df.groupBy(DAY).agg(*[share_true(F.col(c).isNull()).alias(n) for n, c in cols.items()])
+def null_shares(validated: DataFrame, feed: str, columns: Sequence[str]) -> DataFrame:
+    """Per day: share of nulls in each column, as ``clean_<feed>_<column>`` over clean rows and ``all_...`` over all."""
+    clean = F.col(REJECT_REASON).isNull()
+    return validated.groupBy(DAY).agg(
+        *[F.avg(F.when(clean, F.col(c).isNull().cast("double"))).alias(f"clean_{feed}_{c}") for c in columns],
+        *[share_true(F.col(c).isNull()).alias(f"all_{feed}_{c}") for c in columns])
 
 
 def orphan_rate(rows: DataFrame, clean_customers: DataFrame) -> DataFrame:
@@ -219,6 +226,14 @@ def category_counts(df: DataFrame, column: str, breakdown: str) -> DataFrame:
             .select(DAY, F.lit(breakdown).alias("breakdown"), "category", "rows"))
 
 
+def category_breakdowns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """As :func:`category_counts` for each ``breakdown -> column``, in one pass over the rows."""
+    each = [F.struct(F.lit(b).alias("breakdown"), F.coalesce(F.col(c), F.lit("NULL")).alias("category"))
+            for b, c in columns.items()]
+    return (df.select(DAY, F.explode(F.array(*each)).alias("_each")).select(DAY, "_each.*")
+            .groupBy(DAY, "breakdown", "category").agg(F.count(F.lit(1)).alias("rows")))
+
+
 def category_map(counts: DataFrame, name: str) -> DataFrame:
     return counts.groupBy(DAY).agg(
         F.map_from_entries(F.collect_list(F.struct("category", "rows"))).alias(name))

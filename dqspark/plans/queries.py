@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +29,9 @@ from ..operators import daily as D
 from ..operators import dedupe as DD
 from ..operators import metrics as M
 from ..operators import validate as V
-from ..session import configure
+from ..session import configure, fresh_output_root
 from ..sources.raw import RawFeeds, load_raw_feeds
+from ..sources.store import OutputStore
 from .stages import FeedStages
 
 FEED_NAMES = ("customers", "events", "orders")
@@ -108,16 +110,30 @@ def dedupe_orders(spark, root):
 
 # --------------------------------------------------------------- validation
 
+def _stored_feeds(spark: SparkSession, root: str, feeds) -> list[DataFrame]:
+    """Validate feeds and write their clean and quarantine tables by day; all rows of each feed, as stored."""
+    st = stages(spark, root)
+    store = OutputStore(spark, fresh_output_root(spark, "validated"))
+    out = []
+    for feed in feeds:
+        validated = st.validated(feed).persist(StorageLevel.MEMORY_AND_DISK)
+        clean, quarantine = V.split(validated)
+        stored = V.union_clean_quarantine(store.replace(f"clean/{feed}", clean), store.replace(f"quarantine/{feed}", quarantine))
+        validated.unpersist()
+        out.append(stored.select(*validated.columns))
+    return out
+
+
 def validate_customers(spark, root):
-    return stages(spark, root).validated("customers")
+    return _stored_feeds(spark, root, ["customers"])[0]
 
 
 def validate_events(spark, root):
-    return stages(spark, root).validated("events")
+    return _stored_feeds(spark, root, ["events"])[0]
 
 
 def validate_orders(spark, root):
-    return stages(spark, root).validated("orders")
+    return _stored_feeds(spark, root, ["orders"])[0]
 
 
 def union_clean_quarantine(spark, root):
@@ -126,8 +142,8 @@ def union_clean_quarantine(spark, root):
 
 
 def split_clean_quarantine(spark, root):
-    st = stages(spark, root)
-    return _union([M.split_counts(st.validated(f), f) for f in FEED_NAMES])
+    return _union([M.split_counts(stored, f) for f, stored in zip(FEED_NAMES, _stored_feeds(spark, root, FEED_NAMES))])
+
 
 
 def tag_reject_reasons(spark, root):
@@ -238,7 +254,7 @@ def reject_reason_counts(spark, root):
 
 
 def reject_token_counts(spark, root):
-    st = stages(spark, root, materialize=True)
+    st = stages(spark, root)
     return _union([M.reject_token_counts(st.validated(f), f) for f in FEED_NAMES])
 
 
@@ -248,7 +264,8 @@ def duplicate_counts(spark, root):
 
 
 def hourly_event_counts(spark, root):
-    return M.hourly_event_counts(stages(spark, root).clean("events"))
+    hourly = M.hourly_event_counts(stages(spark, root).clean("events"))
+    return OutputStore(spark, fresh_output_root(spark, "hourly")).replace("metrics/hourly_events", hourly)
 
 
 def active_customers(spark, root):
@@ -299,21 +316,20 @@ def duplicate_row_rates(spark, root, subset: list[str] | None = None):
 
 
 def null_rates(spark, root):
-    st = stages(spark, root, materialize=True)
+    st = stages(spark, root)
     out = st.run_days()
-    zero = F.lit(0.0)
-    for feed, cols in (("customers", ("email", "country")), ("orders", ("amount", "currency"))):
-        for scope, df in (("clean", st.clean(feed)), ("all", st.validated(feed))):
-            names = {f"{scope}_{feed}_{c}": c for c in cols}
-            out = M.on_days(out, M.null_share(df, names), {n: zero for n in names})
+    for feed, columns in (("customers", ("email", "country")), ("orders", ("amount", "currency"))):
+        shares = M.null_shares(st.validated(feed), feed, columns)
+        out = M.on_days(out, shares, {n: F.lit(0.0) for n in shares.columns if n != DAY})
     return out.select(DAY, "clean_customers_email", "clean_customers_country", "clean_orders_amount",
                       "clean_orders_currency", "all_customers_email", "all_customers_country",
                       "all_orders_amount", "all_orders_currency")
 
 
 def numeric_percentiles(spark, root):
-    st = stages(spark, root, materialize=True)
-    return M.percentiles(st.run_days(), st.clean("events"), st.clean("orders"))
+    st = stages(spark, root)
+    events, orders = st.checkpointed("events", "duration_ms"), st.checkpointed("orders", "amount")
+    return M.percentiles(st.run_days(), V.split(events)[0], V.split(orders)[0])
 
 
 def approx_numeric_percentiles(spark, root):
@@ -322,11 +338,9 @@ def approx_numeric_percentiles(spark, root):
 
 
 def category_breakdowns(spark, root):
-    st = stages(spark, root, materialize=True)
-    ev, od = st.clean("events"), st.clean("orders")
-    return _union([M.category_counts(ev, "event_type", "event_type"),
-                   M.category_counts(ev, "platform", "platform"),
-                   M.category_counts(od, "status", "order_status")])
+    st = stages(spark, root)
+    return _union([M.category_breakdowns(st.clean("events"), {"event_type": "event_type", "platform": "platform"}),
+                   M.category_breakdowns(st.clean("orders"), {"order_status": "status"})])
 
 
 def customer_breakdowns(spark, root):
@@ -335,12 +349,16 @@ def customer_breakdowns(spark, root):
 
 
 def daily_metrics(spark, root):
-    st = stages(spark, root, materialize=True)
-    return D.daily_metrics(st.run_days(), *[st.validated(f) for f in FEED_NAMES])
+    st = stages(spark, root)
+    daily = D.daily_metrics(
+        st.run_days(), st.validated("customers"),
+        st.checkpointed("events", "customer_id", "event_time_utc", "event_type", "platform", "duration_ms"),
+        st.checkpointed("orders", "customer_id", "order_time_utc", "amount", "currency", "status"))
+    return OutputStore(spark, fresh_output_root(spark, "daily")).replace("metrics/daily_metrics", daily)
 
 
 def validation_report(spark, root):
-    st = stages(spark, root, materialize=True)
+    st = stages(spark, root)
     return D.validation_report(st.run_days(), {f: st.validated(f) for f in FEED_NAMES})
 
 

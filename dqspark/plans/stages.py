@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from ..feeds import CUSTOMERS, EVENTS, ORDERS, REJECT_REASON, FeedSpec, Options, standardize
+from ..feeds import CUSTOMERS, DAY, EVENTS, ORDERS, REJECT_REASON, FeedSpec, Options, standardize
 from ..operators import dedupe, validate
 from ..sources.raw import RawFeeds, delivery_days
 
@@ -21,16 +21,13 @@ class FeedStages:
 
     def __init__(self, raw: RawFeeds, options: Options | None = None,
                  days_in_plan: int | None = None, keep_null_keys: bool = False,
-                 customer_spec: FeedSpec = CUSTOMERS, materialize: bool = False):
-        """``materialize`` checkpoints the validated feeds once (reliable
-        checkpoint in the session's checkpoint folder), for reports that read
-        them in many branches.  Validated customers are always checkpointed
+                 customer_spec: FeedSpec = CUSTOMERS):
+        """Validated customers are always checkpointed
         when a checkpoint folder is set: they are small and feed every orphan
         check, and the checkpoint keeps the Python status scorer out of the
         event and order plans.
         """
         self.raw = raw
-        self.materialize = materialize
         self._validated: dict[str, DataFrame] = {}
         self.options = options or Options()
         self.days_in_plan = days_in_plan
@@ -81,10 +78,13 @@ class FeedStages:
         if feed == "customers":
             return self.customers_validated
         if feed not in self._validated:
-            v = self._tag(feed, self.customers_clean)
-            self._validated[feed] = self._checkpoint(v) if self.materialize else v
+            self._validated[feed] = self._tag(feed, self.customers_clean)
         return self._validated[feed]
 
+    def checkpointed(self, feed: str, *columns: str) -> DataFrame:
+        """Some columns of a validated feed, checkpointed once for a report that reads them in several branches."""
+        return self._checkpoint(self.validated(feed).select(DAY, REJECT_REASON, *columns))
+
     def clean(self, feed: str) -> DataFrame:
         return validate.split(self.validated(feed))[0]
 

@@ -64,9 +64,7 @@ class OutputStore:
         if not days:
             return
         fmt = self.format(dataset)
-        # Few files for each day; adaptive execution splits a large day and merges small ones.
-        writer = (df.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                  .partitionBy(DAY))
+        writer = self._writer(df)
         empty = df.limit(0).drop(DAY)
         if days_with_rows is None:
             empties = days
@@ -82,6 +80,17 @@ class OutputStore:
             for d in empties:
                 self._write_one(empty, self._day_path(dataset, d), fmt)
 
+    def replace(self, dataset: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` in place of the days it has rows for; returns the stored table."""
+        getattr(self._writer(df), self.format(dataset))(self.path(dataset))
+        return self.read(dataset, df.schema)
+
+    @staticmethod
+    def _writer(df: DataFrame):
+        # Few files for each day; adaptive execution splits a large day and merges small ones.
+        return (df.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy(DAY))
+
     @staticmethod
     def _write_one(df: DataFrame, path: str, fmt: str) -> None:
         getattr(df.coalesce(1).write.mode("overwrite"), fmt)(path)
