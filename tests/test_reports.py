@@ -90,3 +90,24 @@ def test_a_small_day_is_one_file_per_table(spark, root):
     store.write_days("clean/events", frame, [D1], [D1])
     stored = store.read("clean/events", frame.schema)
     assert stored.count() == 100 and len(stored.inputFiles()) == 1
+
+
+@pytest.mark.parametrize("feed", ["customers", "events", "orders"])
+def test_dedupe_audit_names_the_rows_that_cleaning_keeps(spark, root, feed):
+    key = FEEDS[feed].key
+    audit = getattr(Q, f"dedupe_{feed}")(spark, root)
+    kept = getattr(Q, f"clean_{feed}")(spark, root).select("ingest_date", key, "file_name", "line_no")
+    assert rows_of(audit.select("ingest_date", key, "winner_file_name", "winner_line_no")) == rows_of(kept)
+    assert "Window" not in audit._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reject_tokens_with_their_share_of_the_day(spark, root):
+    got = {r[1:4]: r[4] for r in rows_of(Q.reject_token_counts(spark, root)) if r[0] == "events"}
+    assert got == {(D1, "missing_event_id", 1): 1 / 3, (D1, "orphan_customer_id", 1): 1 / 3, (D2, "orphan_customer_id", 1): 1 / 2}
+
+
+def test_hourly_counts_are_read_back_from_the_store(spark, root):
+    hourly = Q.hourly_event_counts(spark, root)
+    hour = dt.datetime(2025, 12, 31, 10)
+    assert rows_of(hourly) == [(D1, hour, 1), (D2, hour, 1)]
+    assert all("metrics/hourly_events" in name for name in hourly.inputFiles())
