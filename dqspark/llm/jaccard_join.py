@@ -16,14 +16,14 @@ Hamming distance bounds the symmetric difference from below.
 4. Connected components of the links form the groups.
 
 Steps 2 to 4 run twice.  First, each set is compared with one other set for each part
-it shares, which joins most copies.  Then the sets that share a part but are still in different
-groups are compared with each other.  A part shared by many such sets has them sorted by
-their smallest shingle hash, which similar sets mostly have in common, and each is compared with
-the nearest ones before it; every part sorts by another hash out of eight.
+it shares, which joins most copies.  Then all sets that share a part but are still in different
+groups are compared with each other, by their sketches and in blocks that fit a task; only pairs
+that may be linked leave it.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,10 +40,10 @@ PARTS = 48
 #: Shingles in a part, for the smallest sets of a band; those of the largest have twice as many.
 PART_SIZE = 2.5
 SMALLEST_BAND = 3
-#: Hash functions whose smallest values sort the sets that share a part.
+#: Hash functions; the set with the smallest value of one of them is the first that others are compared with.
 ORDERS = 8
-#: Sets before it, in that order, that a set is compared with where they share a part but no group.
-NEIGHBOURS = 32
+#: Sets that share a part are compared in blocks of about this many.
+CROWD = 4096
 
 
 def _sets(words: int):
@@ -133,33 +133,36 @@ def _keys(words: int, similarity: float):
     return run
 
 
-def _neighbours(percent: int):
-    """Pairs ``a, b`` that may be linked, of rows ``key, set_id, root, n, sketch`` in order.
+def _pairs(percent: int):
+    """Pairs ``a, b`` that may be linked, of rows ``crowd, set_id, root, n, sketch`` sorted by crowd.
 
-    Rows are compared with the ``NEIGHBOURS`` rows before them, across batches too.
+    All rows of a crowd are compared with each other, also if they come in several batches.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None
-        for batch in batches:
-            if not batch.num_rows:
+        held = None
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                rows = [batch.column(i).to_numpy() for i in range(4)]
+                rows.append(batch.column(4).flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS))
+                held = [np.concatenate(both) for both in zip(held, rows)] if held else rows
+            if not held or not len(held[0]):
                 continue
-            rows = [batch.column(i).to_numpy() for i in range(4)]
-            rows.append(batch.column(4).flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS))
-            old = len(kept[0]) if kept else 0
-            if kept:
-                rows = [np.concatenate(both) for both in zip(kept, rows)]
-            key, ids, root, n, sketch = rows
-            kept = [column[-NEIGHBOURS:] for column in rows]
-            found = [np.empty((0, 2), np.int64)]
-            for back in range(1, NEIGHBOURS + 1):
-                at = np.arange(max(old, back), len(key))
-                at = at[(key[at] == key[at - back]) & (root[at] != root[at - back])]
+            # The last crowd may go on in the next batch.
+            whole = int(np.searchsorted(held[0], held[0][-1])) if batch is not None else len(held[0])
+            crowd, ids, root, n, sketch = (column[:whole] for column in held)
+            held = [column[whole:] for column in held]
+            place = np.arange(whole) - np.searchsorted(crowd, crowd)
+            later, back = np.flatnonzero(place), 1
+            while len(later):
+                at = later[root[later] != root[later - back]]
                 at = at[100 * np.minimum(n[at], n[at - back]) >= percent * np.maximum(n[at], n[at - back])]
                 bits = np.bitwise_count(sketch[at] ^ sketch[at - back]).sum(axis=1, dtype=np.int64)
                 at = at[bits <= most_different(n[at] + n[at - back], percent)]
-                found.append(np.stack([ids[at], ids[at - back]], axis=1))
-            pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+                if len(at):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[at], ids[at - back])),
+                                                      pa.array(np.maximum(ids[at], ids[at - back]))], ["a", "b"])
+                back += 1
+                later = later[place[later] >= back]
     return run
 
 
@@ -205,14 +208,27 @@ def verified(pairs: DataFrame, known: DataFrame, texts: DataFrame, words: int, p
 
 
 def shared_parts(keys: DataFrame) -> DataFrame:
-    """Rows ``key, near, first, set_id``: the sets of every key that two or more sets have, and one set of them."""
+    """Rows ``key, first, set_id``: the sets of every key that two or more sets have, and one set of them."""
     order = Window.partitionBy("key").orderBy("near", "set_id")
     me, first = F.struct("near", "set_id"), F.col("first")
     return (keys.select("key", me.alias("me"), F.first(me).over(order).alias("first"), F.lag(me).over(order).alias("before"))
             .where("me <> first and me <> before")
             .select("key", "first", F.explode(F.when(F.col("before") == first, F.array("first", "me"))
                                               .otherwise(F.array("me"))).alias("me"))
-            .select("key", "me.near", F.col("first.set_id").alias("first"), "me.set_id"))
+            .select("key", F.col("first.set_id").alias("first"), "me.set_id"))
+
+
+def in_crowds(apart: DataFrame) -> DataFrame:
+    """The rows ``key, blocks, ...`` with a column ``crowd``, so that any two rows of a key meet in one crowd.
+
+    A key of one block is one crowd.  The rows of a larger key are dealt into its blocks, and every
+    two blocks make a crowd, so no crowd outgrows a task however many sets share a part.
+    """
+    block = F.pmod(F.xxhash64("set_id"), "blocks")
+    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long")))
+                      .otherwise(F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: b != F.col("block"))))
+    return (apart.withColumn("block", block).withColumn("other", other)
+            .withColumn("crowd", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other"))))
 
 
 def similar_sets(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
@@ -225,12 +241,12 @@ def similar_sets(texts: DataFrame, sets: DataFrame, words: int, percent: int) ->
     groups = connected_components(verified(pairs.distinct(), known, texts, words, percent))
     same_key = Window.partitionBy("key")
     apart = (parts.join(groups.toDF("set_id", "root"), "set_id", "left")
-             .select("key", "near", "set_id", F.coalesce("root", "set_id").alias("root"))
-             .select("*", F.min("root").over(same_key).alias("low"), F.max("root").over(same_key).alias("high"))
-             .where("low < high").join(known, "set_id"))
-    # By ranges, so that a key with very many sets is spread over tasks.
-    more = (apart.repartitionByRange("key", "near", "set_id").sortWithinPartitions("key", "near", "set_id")
-            .select("key", "set_id", "root", "n", "sketch").mapInArrow(_neighbours(percent), "a long, b long").distinct())
+             .select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
+             .select("*", F.min("root").over(same_key).alias("low"), F.max("root").over(same_key).alias("high"),
+                     F.ceil(F.count("*").over(same_key) / CROWD).alias("blocks"))
+             .where("low < high"))
+    more = (in_crowds(apart).join(known, "set_id").repartition("crowd").sortWithinPartitions("crowd")
+            .select("crowd", "set_id", "root", "n", "sketch").mapInArrow(_pairs(percent), "a long, b long").distinct())
     return groups.toDF("a", "b").union(verified(more, known, texts, words, percent))
 
 

@@ -76,7 +76,9 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == expected_groups(texts)
 
 
-def test_near_duplicates_in_a_crowd_match_all_pairs(spark):
+@pytest.mark.parametrize("block", [20, 4096])
+def test_near_duplicates_in_a_crowd_match_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard_join, "CROWD", block)
     # Texts made up for the test: all share many words, and only some are similar enough to be linked.
     rng = random.Random(5)
     texts = [" ".join(f"x{rng.random()}" if rng.random() < rng.choice((0.01, 0.05, 0.1)) else f"w{k}" for k in range(120))
@@ -93,6 +95,21 @@ def test_near_duplicates_in_a_crowd_match_all_pairs(spark):
     assert got == dict(enumerate(group))
 
 
+def test_links_between_texts_of_one_template_are_all_found(spark):
+    # Texts made up for the test: four fifths are a common form, and few pairs also share enough of the rest.
+    rng = random.Random(8)
+    form = [f"form{k}" for k in range(160)]
+    texts = []
+    for _ in range(200):
+        own = [f"own{rng.random()}" for _ in range(44)]
+        texts.append(" ".join(form + own))
+        if rng.random() < 0.2:
+            texts.append(" ".join(form + own[:20] + [f"own{rng.random()}" for _ in range(24)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicate_groups(docs).collect()}
+    assert got == expected_groups(texts)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert jaccard_join.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
