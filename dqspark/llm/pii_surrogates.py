@@ -1,11 +1,12 @@
 """Replacement of personal data by keyed surrogates of the same type and format.
 
 Email addresses, phone and card numbers, IPv4 addresses and names of persons are found in each
-text.  The same entity gets the same surrogate everywhere, and different entities get different ones:
+text.  A person is found by a title or a listed given name; all words of the name are replaced, also where
+the text has one of them alone.  The same entity gets the same surrogate everywhere, and different entities get different ones:
 
 * Digits go through a keyed permutation of all numbers of their length, so no two can meet.
   Signs between digits, country codes, the validity of check digits and whether an IP address is private stay.
-* Given names change places with others of the same gender and script, also by a keyed permutation.
+* Given names change places with others of the same gender and script, also by a keyed permutation; initials become other letters.
 * Surnames and email names become invented words in their script and case, drawn by a keyed hash.  A
   first pass over the corpus finds entities that drew the same word, and all but one draw again.
 
@@ -25,24 +26,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Given names by script and gender; surrogates come from the same list.
-GIVEN_NAMES = {
-    ("latin", "f"): "Anna Maria Laura Julia Sophie Emma Clara Elena Lucia Marie Claire Camille Carmen Sarah Emily Alice Hannah Martha Nora Olivia".split(),
-    ("latin", "m"): "John Peter Paul Thomas Michael James David Robert Hans Karl Pierre Jean Louis Carlos Juan Pablo Diego Henry Oscar Martin".split(),
-    ("cyrillic", "f"): "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана".split(),
-    ("cyrillic", "m"): "Иван Пётр Алексей Дмитрий Сергей Николай Михаил Андрей".split(),
-    ("greek", "f"): "Μαρία Ελένη Κατερίνα Σοφία Άννα Ειρήνη".split(),
-    ("greek", "m"): "Γιώργος Νίκος Κώστας Δημήτρης Γιάννης Παύλος".split(),
-}
-TITLES = set("mr mrs ms miss dr prof herr frau monsieur madame mme señor señora sr sra".split())
+from .given_names import GIVEN_NAMES, plain
+
+_TITLES = "mr mrs ms miss dr prof herr herrn frau monsieur madame mme mlle señor señora sr sra"
+TITLES = set(_TITLES.split())
+#: Small words inside names; they stay as they are.
+PARTICLES = set("von van vom zu zum zur de del della der den dem des di da do dos das du la las le les los y ten ter bin ibn al el".split())
+SUFFIXES = set("jr sr ii iii iv phd md".split())
+#: Capitalised words that end a name, as in headings and at the start of sentences.
+NOT_NAMES = set("""a about after all also although am an and are as at because been before but by can could did do does during for from had has have he her here his how i if in into is it its
+may might must my no not of on or our said says she should since so that the their then there these they this those to was we were what when where which while who whose why with would you your
+aber als am auch auf aus bei bis das dass dem den der des die dies diese dieser doch ein eine einem einen einer er es für hat hatte ich ihr im in ist kann mit nach nicht noch nun nur oder sagt sagte sein seine sich sie sind
+über um und unter vom von vor war waren was wenn wer wie wir wird wo zu zum zur
+alors après au aussi aux avec car ce ces cette comme dans de des donc du elle elles en est et était il ils je leur mais ne nous ou où par pas pour quand que qui sa sans se selon ses son sont sous sur un une vous
+al ante aunque como con cuando de del desde donde ella ellos en entre era es esta este esto fue ha hasta hay las los más mi muy nos o para pero por porque que se según ser si sin sobre son su sus también tras un una y ya""".split())
 #: Consonants and vowels from which words of a script are made.
 SYLLABLES = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрстф", "аеиоу"), "greek": ("βγδζκλμνπρστφ", "αειου")}
+#: Letters that stand for initials.
+LETTERS = {"latin": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "cyrillic": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ", "greek": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ"}
 WORD_SYLLABLES = 6
 #: Redrawn entities travel to all tasks; more of them call for longer words.
 MOST_REDRAWN = 1_000_000
 
 _GIVEN = {name.lower(): (script, gender, i) for (script, gender), names in GIVEN_NAMES.items() for i, name in enumerate(names)}
-_UPPER = "A-ZÀ-ÖØ-ÞΆΈ-ΏΑ-ΫЀ-Я"
+_UPPER = "".join(c for c in map(chr, (*range(0x41, 0x530), *range(0x1E00, 0x1F00))) if c.isupper())
 EMAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 EMAIL_NAME = re.compile(r"[\w.+%-]+\Z")
 DIGIT_RUN = re.compile(r"[0-9+(][0-9 .()+-]{6,}")
@@ -50,7 +57,14 @@ NUMBER = re.compile(
     r"(?<![\w.])(?:(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\w]|\.\d)"
     r"|(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w)"
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4})(?!\w))", re.ASCII)
-PERSON = re.compile(rf"([{_UPPER}][\w'’-]*)\.? ([{_UPPER}][\w'’-]+)(?: ([{_UPPER}][\w'’-]+))?")
+_PART = "(?:" + "|".join(sorted(PARTICLES, key=len, reverse=True)) + ")"
+_WORD = rf"(?:[{_UPPER}]\.(?:[{_UPPER}]\.)*|(?:(?i:{_TITLES.replace(' ', '|')})\.|[{_UPPER}]\w*)(?:['’](?!s\b)\w+)*)"
+_GAP = rf"(?:[ \u00a0](?:{_PART}[ \u00a0-])*(?:[dl]['’])?|-(?=[^\W\d_]))"
+#: Where two capitalised words meet, and where a title in small letters precedes one.
+NAME_START = re.compile(rf"[{_UPPER}](?<!\w[{_UPPER}])[\w'’]*(?:\.?{_GAP}(?<!-)[{_UPPER}]|-\w)")
+SMALL_TITLE = re.compile(rf" (?:dr|prof|herrn?|frau|monsieur|madame|mme|mlle|señora?|sra?)\.?(?={_GAP}[{_UPPER}])")
+NAME_RUN = re.compile(rf"{_WORD}(?:{_GAP}(?:{_WORD}|(?<=-)\w+))*")
+NAME_WORD = re.compile(rf"(?:[{_UPPER}]|(?<=\w-)[^\W\d_])\w*(?:['’](?!s\b)\w+)*")
 
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
@@ -64,23 +78,74 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         # Two characters more show what follows the run.
         found += [(*m.span(), m.lastgroup) for m in NUMBER.finditer(text, run.start(), run.end() + 2)
                   if m.lastgroup != "ip" or all(int(x) < 256 for x in m[0].split("."))]
-    at = 0
-    while m := PERSON.search(text, at):
-        at = m.end(1)
-        if m.start() and (text[m.start() - 1].isalnum() or text[m.start() - 1] == "_"):
-            continue
-        words = [(m.start(i), m.end(i), m[i]) for i in (1, 2, 3) if m[i]]
-        titled = words[0][2].lower() in TITLES
-        names = words[titled:]
-        if names[0][2].lower() in _GIVEN:
-            found.append((*names[0][:2], "given"))
-            names = names[1:2]
-        elif not titled:
-            continue
-        found += [(*n[:2], "surname") for n in names[:1]]
-        at = names[0][1] if names else m.end()
+    found += find_names(text)
     found.sort()
-    return [x for i, x in enumerate(found) if not i or x[0] >= max(y[1] for y in found[max(0, i - 3):i])]
+    apart: list[tuple[int, int, str]] = []
+    for entity in found:
+        if not apart or entity[0] >= apart[-1][1]:
+            apart.append(entity)
+    return apart
+
+
+def find_names(text: str) -> list[tuple[int, int, str]]:
+    """Every word of each person's name, and every other place where the text has such a word."""
+    people, at = [], 0
+    for m in SMALL_TITLE.finditer(text):
+        people += _people(text, *NAME_RUN.match(text, _capital(text, m.end())).span(), True)
+    while m := NAME_START.search(text, at):
+        run = NAME_RUN.match(text, m.start())
+        at = max(run.end(), m.start() + 1)
+        people += _people(text, *run.span(), False)
+    kinds: dict[str, str] = {}
+    # A title before a single word tells nothing about its kind, so whole names come first.
+    for person in sorted(people, key=len, reverse=True):
+        for start, end, kind in person:
+            if kind != "initial":
+                kinds.setdefault(text[start:end].lower(), kind)
+    found = [x for person in people for x in person if x[2] == "initial"]
+    if kinds:
+        named = {(start, end) for person in people for start, end, _ in person}
+        for m in NAME_WORD.finditer(text):
+            kind = kinds.get(m[0].lower())
+            if kind and (m.span() in named or not m.start() or not (text[m.start() - 1].isalnum() or text[m.start() - 1] == "_")):
+                found.append((*m.span(), kind))
+    return found
+
+
+def _capital(text: str, at: int) -> int:
+    while not text[at].isupper():
+        at += 1
+    return at
+
+
+def _people(text: str, start: int, end: int, titled: bool) -> Iterator[list[tuple[int, int, str]]]:
+    """The names in a run of capitalised words: from a title or a given name to the next word that can't belong to a name."""
+    words = [(m.start(), m.end(), m[0].lower()) for m in NAME_WORD.finditer(text, start, end)]
+    if len(words) > 2 and len({w for _, _, w in words}) == 1:
+        return
+    name: list[tuple[int, int, str]] = []
+    for i, word in enumerate([*words, (end, end, "")]):
+        small = word[2] in PARTICLES and i + 1 < len(words) and (name or titled)
+        if small:
+            continue
+        if word[2] in TITLES and not (name and word[2] in SUFFIXES):
+            yield from _name(text, name, titled)
+            name, titled = [], True
+        elif not word[2] or word[2] in NOT_NAMES and not (text[word[1]:word[1] + 1] == "." and word[1] - word[0] == 1):
+            yield from _name(text, name, titled)
+            name, titled = [], False
+        elif name or titled or word[2] in _GIVEN:
+            name.append(word)
+
+
+def _name(text: str, words: list[tuple[int, int, str]], titled: bool) -> Iterator[list[tuple[int, int, str]]]:
+    """Kinds of a name's words: the last one is the surname, those before it are given names if they are listed as such."""
+    while len(words) > 1 and words[-1][2] in SUFFIXES:
+        words = words[:-1]
+    if len(words) > 1 or titled and words:
+        last = max((i for i, (start, end, _) in enumerate(words) if end - start > 1), default=0)
+        yield [(start, end, "initial" if end - start == 1 else "given" if word in _GIVEN and (i < last or i == 0 and len(words) > 1) else "surname")
+               for i, (start, end, word) in enumerate(words)]
 
 
 def script_of(word: str) -> str:
@@ -135,6 +200,8 @@ class Surrogates:
             return f"{in_case_of(self.word('name', name), name)}@{self.word('host', host)}.example"
         if kind == "surname":
             return in_case_of(self.word(kind, value), value)
+        if kind == "initial":
+            return self._initial(value)
         if kind == "given":
             script, gender, place = _GIVEN[value.lower()]
             return in_case_of(self.given[script, gender][place], value)
@@ -151,6 +218,12 @@ class Surrogates:
         rest = iter(new)
         return value[:kept] + re.sub(r"\d", lambda _: next(rest), value[kept:])
 
+    def _initial(self, value: str) -> str:
+        letters = LETTERS[script_of(value)]
+        letter = value if value in letters else plain(value)
+        place = letters.index(letter) if letter in letters else ord(letter) % len(letters)
+        return random.Random(self._draw("initial", letters)).sample(letters, len(letters))[place]
+
     def _address(self, value: str) -> str:
         number = int.from_bytes(bytes(map(int, value.split("."))), "big")
         group = address_group(number)

@@ -142,6 +142,21 @@ def test_surrogates_keep_type_gender_script_and_coreference(spark):
         assert "xample" not in re.sub(r"\.example", "", got[i].text) and "made" not in got[i].text
 
 
+@pytest.mark.parametrize("text, names", [
+    ("Anna Maria Schmidt kam. Schmidt ging.", "Anna Maria Schmidt Schmidt"),
+    ("Maria García López y el señor Pérez Ruiz", "Maria García López Pérez Ruiz"),
+    ("William Smith met John F. Kennedy. SMITH and Kennedy's friend left.", "William Smith John F Kennedy SMITH Kennedy"),
+    ("Prof. Dr. Karl-Heinz Müller-Muster und Ursula von der Probe", "Karl Heinz Müller Muster Ursula Probe"),
+    ("Yesterday Anna left. Apache License, The End", "")])
+def test_all_words_of_a_name_are_found_and_lone_ones_again(text, names):
+    found = pii_surrogates.find_entities(text)
+    assert " ".join(text[start:end] for start, end, _ in found) == names
+    new, _ = pii_surrogates.replace_entities(text, pii_surrogates.Surrogates(b"test key"))
+    assert not set(names.split()) & set(re.findall(r"\w+", new)) - set(sum(pii_surrogates.GIVEN_NAMES.values(), [])) - set(pii_surrogates.LETTERS["latin"])
+    of = {text[start:end].lower(): kind for start, end, kind in found}
+    assert all(of[text[start:end].lower()] == kind for start, end, kind in found)
+
+
 def test_entities_that_drew_the_same_word_draw_again(spark):
     """One syllable allows 70 words, so 60 made-up surnames meet often."""
     names = ["Zz" + a + b for a in "bcdfghjklm" for b in "aeiouy"]
