@@ -52,11 +52,30 @@ _GIVEN = {name.lower(): (script, gender, i) for (script, gender), names in GIVEN
 _UPPER = "".join(c for c in map(chr, (*range(0x41, 0x530), *range(0x1E00, 0x1F00))) if c.isupper())
 EMAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 EMAIL_NAME = re.compile(r"[\w.+%-]+\Z")
-DIGIT_RUN = re.compile(r"[0-9+(][0-9 .()+-]{6,}")
+DIGIT_RUN = re.compile(r"[0-9+(][0-9 \u00a0./()+-]{6,}")
+_IP = r"(?:(?:25[0-5]|2[0-4]\d|[01]?\d?\d)(?:\.(?!\D)|(?![\w]|\.\d))){4}(?<!\.)"
+#: Between digits of a phone number; an address or a card number after it is no part of the phone number.
+_SIGNS = rf"(?:[ \u00a0./()-]{{1,3}}(?!{_IP}|\d{{13,19}}(?!\w)))?"
+
+
+def _digits(least: int, most: int) -> str:
+    return rf"\d(?:{_SIGNS}\d){{{least - 1},{most - 1}}}(?!\w)"
+
+
+#: Dates, years, decimals and numbers in thousands, which are not replaced.
+_PLAIN_NUMBER = (r"\d{4}([./-])\d{1,2}\2\d{1,2}(?![./-]?\d)|\d{1,2}([./-])\d{1,2}\3(?:\d{4}|\d\d)(?![./-]?\d)|(?:19|20)\d\d(?:-(?:19|20)\d\d|(?:0[1-9]|1[0-2])[0-3]\d)(?![\d-])"
+                 r"|(?:0|[1-9]\d?)\.\d{5,}(?!\w)|(?!3[34]|49)[1-9]\d?([ .\u00a0])\d{3}(?:\4\d{3})+(?![ .-]?\w)")
+#: Phone numbers by their count of digits in any grouping: international ones, those with a leading zero, and American and Spanish ones without.
+_PHONE = "|".join([
+    rf"\(?(?:\+ ?|00 ?(?=[1-9]))(?:1{_SIGNS}{_digits(10, 10)}|3[34]{_SIGNS}(?:0{_SIGNS})?{_digits(9, 9)}|{_digits(7, 15)})",
+    r"(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\w)",
+    rf"0[1-9](?:[ \u00a0./-]?\d\d){{4}}(?!\w)|(?=\(?0 ?[1-9])\(?{_digits(8, 12)}",
+    rf"(?:1{_SIGNS})?\(?(?=[2-9]){_digits(10, 10)}|\(?(?=[6-9]){_digits(9, 9)}"])
 NUMBER = re.compile(
-    r"(?<![\w.])(?:(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\w]|\.\d)"
-    r"|(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w)"
-    r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4})(?!\w))", re.ASCII)
+    rf"(?<!\w)(?<!\d[.:])(?:(?P<plain>(?!{_IP})(?:{_PLAIN_NUMBER}))|(?P<ip>{_IP})"
+    rf"|(?P<card>(?!00\d{{11,13}}(?!\w))\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}})(?!\w)|(?P<phone>{_PHONE}))", re.ASCII)
+#: What precedes a phone number's national part, by the countries' codes.
+COUNTRY = re.compile(r"\(?(?:\+|00) ?(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?: ?\(0\))?")
 _PART = "(?:" + "|".join(sorted(PARTICLES, key=len, reverse=True)) + ")"
 _WORD = rf"(?:[{_UPPER}]\.(?:[{_UPPER}]\.)*|(?:(?i:{_TITLES.replace(' ', '|')})\.|[{_UPPER}]\w*)(?:['’](?!s\b)\w+)*)"
 _GAP = rf"(?:[ \u00a0](?:{_PART}[ \u00a0-])*(?:[dl]['’])?|-(?=[^\W\d_]))"
@@ -76,8 +95,7 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
             found.append((name.start(), m.end(), "email"))
     for run in DIGIT_RUN.finditer(text):
         # Two characters more show what follows the run.
-        found += [(*m.span(), m.lastgroup) for m in NUMBER.finditer(text, run.start(), run.end() + 2)
-                  if m.lastgroup != "ip" or all(int(x) < 256 for x in m[0].split("."))]
+        found += [(*m.span(), m.lastgroup) for m in NUMBER.finditer(text, run.start(), run.end() + 2) if m.lastgroup != "plain"]
     found += find_names(text)
     found.sort()
     apart: list[tuple[int, int, str]] = []
@@ -207,14 +225,14 @@ class Surrogates:
             return in_case_of(self.given[script, gender][place], value)
         if kind == "ip":
             return self._address(value)
-        country = re.match(r"\+\d{1,3}(?=\D)", value) if kind == "phone" else None
+        country = COUNTRY.match(value) if kind == "phone" else None
         kept = country.end() if country else 0
         digits = re.sub(r"\D", "", value[kept:])
         if kind == "card":
             body = self._permuted(digits[:-1], kind, lambda d: (d[0] == "0") == (digits[0] == "0"))
             new = body + str((check_digit(body) + int(digits[-1]) - check_digit(digits[:-1])) % 10)
         else:
-            new = self._permuted(digits, kind + value[:kept], lambda d: (d[0] == "0") == (digits[0] == "0"))
+            new = self._permuted(digits, f"phone+{country[1]}" if country else kind, lambda d: phone_form(d) == phone_form(digits))
         rest = iter(new)
         return value[:kept] + re.sub(r"\d", lambda _: next(rest), value[kept:])
 
@@ -236,6 +254,12 @@ class Surrogates:
                 return ".".join(map(str, number.to_bytes(4, "big")))
 
 
+def phone_form(digits: str) -> tuple[int, bool, bool]:
+    """Leading zeros and the range of the digit after them, which tell how a number is dialled."""
+    rest = digits.lstrip("0")
+    return len(digits) - len(rest), rest[:1] > "1", rest[:1] > "5"
+
+
 def check_digit(digits: str) -> int:
     """The last digit that makes a card number valid."""
     return -sum(sum(divmod(2 * int(d), 10)) if i % 2 == 0 else int(d) for i, d in enumerate(reversed(digits))) % 10

@@ -157,6 +157,22 @@ def test_all_words_of_a_name_are_found_and_lone_ones_again(text, names):
     assert all(of[text[start:end].lower()] == kind for start, end, kind in found)
 
 
+@pytest.mark.parametrize("number", [
+    "06 12 34 56 78", "+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "0171 2345678", "0171/2345678", "(030) 123456", "+49 171 2345678",
+    "612 345 678", "612 34 56 78", "+34 612 345 678", "5550271234", "(555) 027-1234", "1-800-555-0199", "+1 (555) 555-0100", "0033612345678"])
+def test_phone_numbers_in_usual_formats_are_found_whole(number):
+    text = f"Tel. {number}, 4111111111111111 or {number} 38.253.197.126."
+    found = [(text[start:end], kind) for start, end, kind in pii_surrogates.find_entities(text)]
+    assert found == [(number, "phone"), ("4111111111111111", "card"), (number, "phone"), ("38.253.197.126", "ip")]
+    new = pii_surrogates.Surrogates(b"test key").of("phone", number)
+    assert new != number and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", number)
+
+
+def test_dates_and_plain_numbers_stay():
+    text = "2026-03-02 10:00:00, 02.03.2026 10:00, 20260302 100000, 3.141592653, 2 345 678 901, 1735689600, 1998-2004 and 100 000 000"
+    assert pii_surrogates.find_entities(text) == []
+
+
 def test_entities_that_drew_the_same_word_draw_again(spark):
     """One syllable allows 70 words, so 60 made-up surnames meet often."""
     names = ["Zz" + a + b for a in "bcdfghjklm" for b in "aeiouy"]
