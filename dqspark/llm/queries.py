@@ -54,12 +54,12 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Place every document at random in one of 16 shards; a 17th would take documents only into itself."""
+    """Write all documents at random to 16 shards, read them back and describe each document; a 17th shard would take documents only into itself."""
     text = F.coalesce("text", F.lit(""))
-    docs = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    dealt = shuffle_shards.shuffled_shards(docs, F.col("size"), SHARDS)
+    size = (F.octet_length(text) + 1).cast("long")
+    stored = shuffle_shards.write_shards(_table(spark, folder, "documents"), size, fresh_output_root(spark, "shards"), SHARDS)
     grown = shuffle_shards.shard_of(F.col("doc_id"), SHARDS + 1, shuffle_shards.SEED)
-    return dealt.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), grown.alias("grown_shard"))
+    return stored.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), grown.alias("grown_shard"))
 
 
 def mixing_probabilities(spark: SparkSession, folder: str) -> DataFrame:

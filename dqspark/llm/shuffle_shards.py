@@ -44,3 +44,11 @@ def shuffled_shards(docs: DataFrame, size: Column, shards: int = 16, id_col: str
     dealt = ordered.select("shard", "start", F.shuffle("entries", F.lit(seed)).alias("entries"))
     return (dealt.select("shard", "start", F.posexplode("entries").alias("at", "entry"))
             .select("entry.record.*", "shard", (F.col("start") + F.col("at")).alias("slot")))
+
+
+def write_shards(docs: DataFrame, size: Column, folder: str, shards: int = 16) -> DataFrame:
+    """Write :func:`shuffled_shards` as Parquet, each shard to a folder of its own below ``folder``, and return the stored rows."""
+    dealt = shuffled_shards(docs, size, shards)
+    dealt.write.partitionBy("shard").parquet(folder)
+    # Without rows there are no files that could tell the columns.
+    return docs.sparkSession.read.schema(dealt.schema).parquet(folder)

@@ -4,12 +4,13 @@ import collections
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dqspark.llm import credential_links, pii_surrogates, shuffle_shards, source_mixing, token_files, url_rules, vector_search
+from dqspark.llm import credential_links, pii_surrogates, queries, shuffle_shards, source_mixing, token_files, url_rules, vector_search
 from dqspark.session import fresh_output_root
 
 
@@ -37,6 +38,22 @@ def test_shards_of_an_empty_table_and_null_ids(spark):
     assert sorted(r.slot for r in shuffle_shards.shuffled_shards(nulls, F.lit(1)).collect()) == [0, 1]
 
 
+def test_described_shards_are_stored_with_whole_documents(spark, out_root, monkeypatch):
+    texts = [None, "", "é\n", *(f"text {i}" for i in range(100))]
+    spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string").write.parquet(f"{out_root}/documents.parquet")
+    monkeypatch.setattr(queries, "fresh_output_root", lambda spark, label: f"{out_root}/{label}")
+    got = {r.doc_id: r for r in queries.document_shards(spark, out_root).collect()}
+    stored = spark.read.parquet(f"{out_root}/shards").collect()
+    assert sorted((r.doc_id, r.text or "", r.lang) for r in stored) == [(i, t or "", "en") for i, t in enumerate(texts)]
+    assert {r.doc_id: (r.shard, r.slot) for r in stored} == {i: (r.shard, r.slot) for i, r in got.items()}
+    assert all((got[i].size, got[i].text_crc32) == (len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in enumerate(texts))
+
+
+def test_storing_an_empty_table_of_shards(spark, out_root):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert shuffle_shards.write_shards(docs, F.octet_length("text"), out_root).count() == 0
+
+
 # -- mixing -----------------------------------------------------------------
 def test_raking_meets_all_targets(spark):
     rng = random.Random(2)
