@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_output_root
-from . import (credential_links, decontaminate, jaccard_join, pii_surrogates, shuffle_shards, source_mixing, token_files,
-               toxicity, url_rules, vector_search)
+from . import (credential_links, decontaminate, jaccard_join, license_notices, merkle_manifest, pii_surrogates, shuffle_shards, source_mixing,
+               token_files, toxicity, url_rules, vector_search)
+from .license_notices import NOTICES, Template
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+LICENSE_PHRASES = (Template("cc-by", "cc by", exact=True), Template("gpl", "general public license", exact=True),
+                   Template("reserved", "all rights reserved", exact=True))
 SHARDS = 16
 END_OF_DOCUMENT = 1
 
@@ -90,3 +93,25 @@ def token_files_digest(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose five-word shingle sets have a Jaccard similarity of 0.75 or more."""
     return jaccard_join.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses every document names, by fixed phrases and by the sentences of known notices."""
+    found = license_notices.find_notices(_table(spark, folder, "documents"), LICENSE_PHRASES + NOTICES)
+    labels = lambda *columns: F.array_join(F.array_sort(F.array_distinct(F.concat(*(F.transform(c, lambda x: x["label"]) for c in columns)))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min("phrases")["at"].alias("first_word"),
+        F.array_max("phrases")["at"].alias("last_word"), labels("phrases").alias("base_labels"), labels("phrases", "notices").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.transform("notices", lambda x: x["share"])), F.lit(0.0))).alias("score"))
+
+
+def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against the root of its dataset; a fifth of the documents is checked with folded capitals, as if it had been altered."""
+    docs = _table(spark, folder, "documents")
+    leaf = lambda text: merkle_manifest.digest(*map(merkle_manifest.field, (F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)))
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, leaf(F.translate("text", decontaminate.UPPER, decontaminate.LOWER)))
+    proved = merkle_manifest.manifest(docs.select(F.col("source").alias("tree"), F.col("doc_id").alias("id"), leaf(F.col("text")).alias("leaf"), altered.alias("other")))
+    siblings = F.array_join(F.transform("path", lambda step: F.concat(step["before"], step["after"])), "")
+    return (proved.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                          merkle_manifest.folded(F.coalesce("other", "leaf"), F.col("path")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
