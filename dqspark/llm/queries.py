@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_output_root
 from . import (credential_links, decontaminate, jaccard_join, license_notices, merkle_manifest, pii_surrogates, shuffle_shards, source_mixing,
-               token_files, toxicity, url_rules, vector_search)
+               token_alignment, token_files, toxicity, url_rules, vector_search)
 from .license_notices import NOTICES, Template
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -115,3 +115,9 @@ def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return (proved.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
                           merkle_manifest.folded(F.coalesce("other", "leaf"), F.col("path")).alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def token_alignment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document's tokens by a byte-level tokenizer correspond to those by a word-piece tokenizer."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.aligned_documents(_table(spark, folder, "documents"), fresh_output_root(spark, "alignment"), *files)
