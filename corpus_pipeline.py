@@ -14,28 +14,33 @@ from dqspark.session import fresh_output_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose toxicity score reaches 0.5."""
+    """Drop rows whose text scores 0.5 or more for toxicity; null and empty texts are scored like others."""
     return toxicity.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).harmless(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = jaccard_join.near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep the document with the smallest id of each group of near duplicates, and one of repeated rows; null and blank texts stay."""
+    return jaccard_join.without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop rows whose text holds a passage of the benchmark, whatever their id; null and empty texts stay."""
     return decontaminate.without_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that frequent sources, languages and forms of text weigh less."""
+    """Sample documents so that frequent sources, languages and forms of text weigh less.
+
+    Null sources and languages are values of their own; repeated ids of one source, language and form share their fate.
+    """
     return source_mixing.mixed_sample(docs)
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents in random order in 16 shards; adds the columns ``shard`` and ``slot``."""
+    """Place the documents in random order in 16 shards; adds the columns ``shard`` and ``slot``.
+
+    No row is lost, whether its id or text is null or repeated.
+    """
     return shuffle_shards.shuffled_shards(docs, F.octet_length(F.coalesce("text", F.lit(""))) + 1)
 
 

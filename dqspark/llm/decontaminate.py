@@ -76,7 +76,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
             .select("doc_id", "n_words", covered.alias("n_hit"), F.array_sort(F.array_distinct("items")).alias("items")))
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` whose text holds no window of the benchmark, with all their columns."""
-    hit = contamination(docs, benchmark, id_col, text_col, **options).where("n_hit > 0").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(hit, id_col, "left_anti")
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` whose text holds no window of the benchmark, with all their columns.
+
+    A row's text alone decides, whatever its id; null and empty texts stay.
+    """
+    text_id = F.xxhash64(text_col)
+    hit = contamination(docs.select(text_id.alias("doc_id"), F.col(text_col).alias("text")), benchmark, **options).where("n_hit > 0")
+    return docs.join(hit.select(F.col("doc_id").alias("_hit")).distinct(), text_id == F.col("_hit"), "left_anti")

@@ -340,6 +340,17 @@ def similar_sets(texts: DataFrame, sets: DataFrame, words: int, percent: int) ->
     return links
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
+    """``doc_id, text_id, n, root`` for every row; equal roots mark a group, and a text without shingles has none."""
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_id"), F.col(text_col).alias("text"))
+    sets = texts.mapInArrow(_sets(words), "doc_id long, text_id long, n long, set_id long").checkpoint()
+    roots = similar_sets(texts, sets, words, percent).withColumnRenamed("node", "set_id")
+    # A frequent text is one row here, so its copies never meet in one task.
+    roots = sets.where("n > 0").select("set_id").distinct().join(roots, "set_id", "left").select("set_id", F.coalesce("root", "set_id").alias("root"))
+    return (sets.where("n > 0").join(roots, "set_id").select("doc_id", "text_id", "n", "root")
+            .union(sets.where("n = 0").select("doc_id", "text_id", "n", F.lit(None).cast("long"))))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           words: int = 5, percent: int = 75) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
@@ -350,12 +361,22 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     component is its own id.  Repeated rows give repeated results.  Only the two named
     columns are read, so other columns may have any name.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_id"), F.col(text_col).alias("text"))
-    sets = texts.mapInArrow(_sets(words), "doc_id long, text_id long, n long, set_id long").checkpoint()
-    roots = similar_sets(texts, sets, words, percent).withColumnRenamed("node", "set_id")
-    own = sets.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
-    own = own.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    groups = own.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = own.join(groups, "root").select("set_id", "component_id")
-    with_words = sets.where("n > 0").join(named, "set_id").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
-    return with_words.union(sets.where("n = 0").select("doc_id", "n", "doc_id"))
+    rows = _grouped(docs, id_col, text_col, words, percent)
+    least = rows.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return (rows.where("n > 0").join(least, "root").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+            .union(rows.where("n = 0").select("doc_id", "n", "doc_id")))
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
+    """One row of each group of near duplicates, the one with the smallest id, and all rows that have none.
+
+    Rows are told apart by id and text: an id that is used twice for different texts loses neither, and of repeated rows one stays.
+    Null and blank texts have no duplicates, so all of them stay.  All columns are kept.
+    """
+    each = _grouped(docs, id_col, text_col, words, percent).where("n > 0").groupBy("root", "doc_id", "text_id").count().checkpoint()
+    first = each.groupBy("root").agg(F.min(F.struct("doc_id", "text_id")).alias("kept"))
+    marked = each.join(first, "root").select("doc_id", "text_id", "count", F.struct("doc_id", "text_id").eqNullSafe(F.col("kept")).alias("stays"))
+    same = F.col(id_col).cast("long").eqNullSafe(F.col("_doc_id")) & (F.xxhash64(text_col) == F.col("_text_id"))
+    rows = lambda condition: marked.where(condition).select(F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_text_id"))
+    once = docs.join(rows("not stays or count > 1"), same, "left_anti")
+    return once.union(docs.join(rows("stays and count > 1"), same, "left_semi").dropDuplicates([id_col, text_col]))

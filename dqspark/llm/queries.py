@@ -6,6 +6,7 @@ Each one reads whole tables and applies one operator of this package with its pr
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +52,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with personal data replaced by surrogates; the key is read from CORPUS_PII_KEY if that is set."""
-    key = os.environ.get("CORPUS_PII_KEY", "replace this key outside of trials")
-    return pii_surrogates.pseudonymised(_table(spark, folder, "documents"), key.encode())
+    """All documents with personal data replaced by surrogates.
+
+    The secret key is read from CORPUS_PII_KEY.  Without it a random one is drawn for this run, so surrogates then differ from run to run.
+    """
+    key = os.environ.get("CORPUS_PII_KEY", "").encode() or secrets.token_bytes(32)
+    return pii_surrogates.pseudonymised(_table(spark, folder, "documents"), key)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

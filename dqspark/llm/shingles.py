@@ -3,7 +3,7 @@
 Words are runs of characters other than ASCII white space, with A-Z folded to
 a-z; all other characters are kept as they are.  A word's hash is a polynomial
 over its bytes modulo 2^64, taken from running sums, so no Python code runs
-per word.  Texts are worked through in blocks of a few megabytes, cut between
+per word.  Long words could be made to collide under it and are hashed one by one with another function.  Texts are worked through in blocks of a few megabytes, cut between
 words, so one very long text needs no more working memory than many short ones.
 """
 
@@ -14,8 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 BLOCK_BYTES = 1 << 21
+#: Bytes from which on a word is hashed by itself.
+LONG_WORD = 256
 _WORD = 1 << 64
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 0xD6E8FEB86659FD93
@@ -111,7 +114,10 @@ def word_blocks(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
         powers, inverse = _powers(max(BLOCK_BYTES, len(part)))
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_LETTER[part] * powers[:len(part)], out=sums[1:])
-        yield mix((sums[ends] - sums[starts]) * inverse[starts]), starts + low, ends + low
+        hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
+        for k in np.flatnonzero(ends - starts >= LONG_WORD).tolist():
+            hashes[k] = xxhash.xxh3_64_intdigest(part[starts[k]:ends[k]].tobytes().lower())
+        yield hashes, starts + low, ends + low
         low = high
 
 

@@ -36,7 +36,7 @@ def shuffled_shards(docs: DataFrame, size: Column, shards: int = 16, id_col: str
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (docs.select(*place).groupBy("shard", "bucket").count()
               .select("shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")))
-    kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
     record = F.struct(F.xxhash64(key, F.lit(seed + 2)).alias("order"), F.struct(*kept).alias("record"))
     filled = docs.select(*place, record.alias("entry")).groupBy("shard", "bucket").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     # A seeded shuffle repeats itself if it meets the same rows in the same order, as after a lost executor.

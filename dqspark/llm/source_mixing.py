@@ -74,17 +74,14 @@ def keep_probabilities(cells: DataFrame, keep: float) -> DataFrame:
     return scaled.withColumn("probability", F.least(F.coalesce(fits["scale"] * F.col("rate"), F.lit(1.0)), F.lit(1.0)))
 
 
-def sampling_plan(docs: DataFrame, topic: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
-                  source_col: str = "source", lang_col: str = "lang", targets: dict[str, dict[str, float]] | None = None,
-                  evenness: float = 0.8, keep: float = 0.8, seed: int = 29) -> DataFrame:
-    """``doc_id, source, lang, topic, tokens, probability, kept`` for every row of ``docs``.
-
-    ``kept`` is drawn from a hash of the id, so a rerun keeps the same rows and repeated ids share their fate.
-    Null sources, languages and topics are values of their own.  An empty table gives an empty result.
-    """
+def _with_probability(docs: DataFrame, topic: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
+                      source_col: str = "source", lang_col: str = "lang", targets: dict[str, dict[str, float]] | None = None,
+                      evenness: float = 0.8, keep: float = 0.8, seed: int = 29) -> DataFrame:
+    """Each row of ``docs`` as a struct ``row``, with its cell, tokens, probability and whether it is kept."""
     text = F.col(text_col)
     known = docs.select(
-        F.col(id_col).alias("doc_id"), *(F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(name) for c, name in ((source_col, "source"), (lang_col, "lang"))),
+        F.struct("*").alias("row"), F.col(id_col).alias("doc_id"),
+        *(F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(name) for c, name in ((source_col, "source"), (lang_col, "lang"))),
         F.coalesce(topic if topic is not None else text_form(text), F.lit("(none)")).alias("topic"), token_count(text).alias("tokens"))
     cells = known.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).repartition(1)
     cells = cells.withColumn("all_tokens", F.sum("tokens").over(Window.partitionBy()))
@@ -92,10 +89,18 @@ def sampling_plan(docs: DataFrame, topic: Column | None = None, id_col: str = "d
     if cells.count() <= MOST_BROADCAST:
         cells = F.broadcast(cells)
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
-    return known.join(cells, list(DIMENSIONS)).select("doc_id", *DIMENSIONS, "tokens", "probability", (drawn < F.col("probability")).alias("kept"))
+    return known.join(cells, list(DIMENSIONS)).withColumn("kept", drawn < F.col("probability"))
+
+
+def sampling_plan(docs: DataFrame, **options) -> DataFrame:
+    """``doc_id, source, lang, topic, tokens, probability, kept`` for every row of ``docs``.
+
+    ``kept`` is drawn from a hash of the id, so a rerun keeps the same rows; repeated ids of one cell, and rows of it without an id, share their fate.
+    Null sources, languages and topics are values of their own.  An empty table gives an empty result.
+    """
+    return _with_probability(docs, **options).select("doc_id", *DIMENSIONS, "tokens", "probability", "kept")
 
 
-def mixed_sample(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mixed_sample(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that :func:`sampling_plan` keeps, with all their columns."""
-    dropped = sampling_plan(docs, id_col=id_col, **options).where("not kept").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(dropped, id_col, "left_anti")
+    return _with_probability(docs, **options).where("kept").select("row.*")

@@ -34,6 +34,8 @@ CHECKSUMS = 0x80
 #: Tokens after which a frame ends, and text bytes for which a file is planned.
 FRAME_TOKENS = 1 << 18
 FILE_BYTES = 32 << 20
+#: Distinct words that a worker remembers, about 40 MB.
+MOST_WORDS = 1_000_000
 
 _BYTES = np.arange(256)
 _ALNUM = ((_BYTES >= 48) & (_BYTES <= 57)) | (((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122))
@@ -41,15 +43,18 @@ _SIGNS = (_BYTES > 32) & (_BYTES < 127) & ~_ALNUM & (_BYTES != ord("'"))
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers each distinct word's token ids.
+    """Encodes texts word by word and remembers the token ids of up to ``most_words`` distinct words, then starts anew.
 
     It suits tokenizers that fold case and never join characters across white space or between an
     ASCII letter or digit and a following sign.  Texts that hold an added token are encoded whole.
     """
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, path: str, most_words: int = MOST_WORDS):
+        self.tokenizer, self.most_words = Tokenizer.from_file(path), most_words
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self._forget()
+
+    def _forget(self) -> None:
         # Hashes of the known words in ascending order, each with its place in the lists of starts and sizes.
         self.words, self.places = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.starts = self.sizes = np.empty(0, np.int64)
@@ -79,6 +84,8 @@ class WordEncoder:
         if not blocks:
             return np.empty(0, np.uint32), np.zeros(len(column), np.int64)
         words, starts, ends = map(np.concatenate, zip(*blocks))
+        if len(self.words) > self.most_words:
+            self._forget()
         places, known = self._find(words)
         if not known.all():
             new = np.flatnonzero(~known)

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -274,3 +275,17 @@ def test_vector_search_with_few_or_no_rows(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r)[:3] for r in vector_search.nearest_neighbours(table, table.where("vec_id = 1")).collect()] == [(1, 1, 2)]
     assert vector_search.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("most_words", [3, 1_000_000])
+def test_remembered_words_never_change_the_ids(tokenizer, most_words):
+    # Words made up to have equal polynomial hashes: the letters follow the parity of their place's set bits.
+    pair = ["".join("ab"[(k.bit_count() + swap) % 2] for k in range(4096)) for swap in (0, 1)]
+    texts = [*pair, "one two three four", "Two five, six", None, pair[0] + " one", "seven eight nine ten", *pair]
+    encoder = token_files.WordEncoder(tokenizer, most_words)
+    own = encoder.tokenizer
+    for low in range(0, len(texts), 2):
+        part = texts[low:low + 2]
+        ids, counts = encoder.encode(pa.array(part, pa.string()))
+        wanted = [own.encode(t or "", add_special_tokens=False).ids for t in part]
+        assert counts.tolist() == list(map(len, wanted)) and ids.tolist() == sum(wanted, [])
