@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .functions.categories import (
+    COUNTRY_ALIASES,
+    CURRENCY_ALIASES,
     CUSTOMER_STATUS_LABELS,
+    PLATFORM_ALIASES,
     standardize_country,
     standardize_currency,
     standardize_order_status,
@@ -50,6 +53,10 @@ class Options:
     status_threshold: float = DEFAULT_THRESHOLD
     max_duration_ms: int = MAX_DURATION_MS
     check_partition_date: bool = False
+    # Further aliases, keyed as those of functions.categories.
+    currency_aliases: dict[str, str] = field(default_factory=dict)
+    platform_aliases: dict[str, str] = field(default_factory=dict)
+    country_aliases: dict[str, str] = field(default_factory=dict)
 
 
 Rule = tuple[str, Callable[[DataFrame, Options], Column]]
@@ -133,7 +140,7 @@ CUSTOMERS = FeedSpec(
         "email_valid": lambda o: is_valid_email("email"),
         "created_at": lambda o: F.col("created_at"),
         "created_at_utc": lambda o: parse_stripped_timestamp(F.col("_s_created_at")),
-        "country": lambda o: standardize_country("country"),
+        "country": lambda o: standardize_country("country", COUNTRY_ALIASES | o.country_aliases),
         "status": lambda o: fuzzy_status("status", threshold=o.status_threshold),
     },
     ranking=_customer_ranking,
@@ -186,7 +193,7 @@ EVENTS = FeedSpec(
         "event_time": lambda o: F.col("event_time"),
         "event_time_utc": lambda o: parse_stripped_timestamp(F.col("_s_event_time")),
         "event_type": lambda o: strip_lower("event_type"),
-        "platform": lambda o: standardize_platform("platform"),
+        "platform": lambda o: standardize_platform("platform", PLATFORM_ALIASES | o.platform_aliases),
         "session_id": lambda o: strip("session_id"),
         "duration_ms": lambda o: coerce_numeric("duration_ms"),
     },
@@ -239,7 +246,7 @@ ORDERS = FeedSpec(
         "order_time": lambda o: F.col("order_time"),
         "order_time_utc": lambda o: parse_stripped_timestamp(F.col("_s_order_time")),
         "amount": lambda o: coerce_numeric("amount"),
-        "currency": lambda o: standardize_currency("currency"),
+        "currency": lambda o: standardize_currency("currency", CURRENCY_ALIASES | o.currency_aliases),
         "status": lambda o: standardize_order_status("status"),
     },
     ranking=_order_ranking,
@@ -257,6 +264,11 @@ _SOURCES = {
 }
 
 
+def required_sources(spec: FeedSpec) -> list[str]:
+    """The raw columns without which a delivery of the feed is quarantined whole."""
+    return [_SOURCES.get(c, c) for c in spec.required]
+
+
 def standardize(raw: DataFrame, spec: FeedSpec, options: Options | None = None) -> DataFrame:
     """Standardize a raw feed (after the read rule) into the spec's cleaned columns.
 

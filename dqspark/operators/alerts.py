@@ -6,6 +6,9 @@ day), so their windows are cheap even over a long backfill.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,3 +125,39 @@ def partial_load_alerts(days: DataFrame, hourly: DataFrame, history: DataFrame,
                  F.col("threshold_drop_pct")).alias("details")))
     flags = F.array_compact(F.array(cov_flag, vol_flag)).cast(T.ArrayType(FLAG))
     return j.select(DAY, flags.alias("flags"))
+
+
+@dataclass(frozen=True)
+class AlertSetting:
+    """Named thresholds of both checks; a day with fewer than ``min_history_days`` earlier days gets no volume flag."""
+
+    name: str
+    missing_hours_threshold: int = MISSING_HOURS_THRESHOLD
+    trailing_days: int = TRAILING_DAYS
+    volume_drop_pct: float = VOLUME_DROP_PCT
+    min_history_days: int = 1
+
+
+def replay_thresholds(days: DataFrame, hourly: DataFrame, history: DataFrame, settings: Sequence[AlertSetting]) -> DataFrame:
+    """``setting, ingest_date, type, severity, measure`` of every flag that each setting would have raised.
+
+    ``measure`` is the number of bad hours or the drop ratio.  Coverage and the earlier days' volumes are computed
+    once; each setting takes from them what its own window covers.
+    """
+    each = F.explode(F.array(*[F.struct(F.lit(s.name).alias("setting"), F.lit(s.missing_hours_threshold).alias("hours"),
+                                        F.lit(s.trailing_days).alias("span"), F.lit(float(s.volume_drop_pct)).alias("drop"),
+                                        F.lit(s.min_history_days).alias("least")) for s in settings]))
+    bad = F.coalesce("total_bad_hours", "expected_hours")
+    coverage = (hour_coverage(days, hourly, threshold=0).select("*", each.alias("s"))
+                .where((F.col("severity") == "high") | (bad > F.col("s.hours")))
+                .select("s.setting", DAY, F.lit("missing_hour_coverage").alias("type"), "severity", bad.cast("double").alias("measure")))
+    # One row for each day of the history.
+    earlier = F.collect_list(F.col("events_clean").cast("long")).over(Window.orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1))
+    volumes = history.select(DAY, "events_clean", earlier.alias("earlier")).select("*", each.alias("s"))
+    n = F.size("earlier")
+    recent = F.sort_array(F.slice("earlier", F.greatest(n - F.col("s.span"), F.lit(0)) + 1, F.col("s.span")))
+    median = F.col("median")
+    dropped = (volumes.where(n >= F.col("s.least")).withColumn("median", _median_of_sorted(recent)).where(median > 0)
+               .withColumn("measure", (median - F.col("events_clean")) / median).where(F.col("measure") > F.col("s.drop"))
+               .select("s.setting", DAY, F.lit("volume_drop_vs_trailing_median").alias("type"), F.lit("high").alias("severity"), "measure"))
+    return coverage.union(dropped)

@@ -46,9 +46,13 @@ def feed_pass(validated: DataFrame, prefix: str, extra: dict) -> DataFrame:
 
 def daily_metrics(days: DataFrame, customers: DataFrame, events: DataFrame, orders: DataFrame,
                   approximate: bool = False,
-                  duplicate_sources: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+                  duplicate_sources: tuple[DataFrame, DataFrame] | None = None,
+                  known_customers: bool = True) -> DataFrame:
     """One 34-column row per run day from the validated feeds.
 
+    Orphan rates are measured on clean rows.  Validation leaves none there, so they are 0.0 without a look at the rows; turn
+    ``known_customers`` off for rows that became clean in another way.
+
     Duplicate rates are measured on the deduped rows, where each id occurs
     once per day, so they are 0.0; pass ``duplicate_sources`` (standardized
     events and orders before dedupe) to measure them there instead.
@@ -88,9 +92,10 @@ def daily_metrics(days: DataFrame, customers: DataFrame, events: DataFrame, orde
         f"quarantine_rate_{f}": M.rate(F.col(f"{f}_quarantine"), F.col(f"{f}_total"))
         for f in ("customers", "events", "orders")})
 
-    orph_e = M.orphan_rate(clean_e, clean_c).select(DAY, F.col("orphan_rate").alias("orphan_customer_rate_events"))
-    orph_o = M.orphan_rate(clean_o, clean_c).select(DAY, F.col("orphan_rate").alias("orphan_customer_rate_orders"))
-    out = out.join(orph_e, DAY, "left").join(orph_o, DAY, "left")
+    for name, rows in (("events", clean_e), ("orders", clean_o)):
+        column = f"orphan_customer_rate_{name}"
+        out = out.withColumn(column, zero_d) if known_customers else out.join(
+            M.orphan_rate(rows, clean_c).select(DAY, F.col("orphan_rate").alias(column)), DAY, "left")
 
     if duplicate_sources is not None:
         std_e, std_o = duplicate_sources
@@ -104,10 +109,11 @@ def daily_metrics(days: DataFrame, customers: DataFrame, events: DataFrame, orde
                                for k in ("id", "fullrow") for f in ("events", "orders")})
 
     out = out.join(M.percentiles(days, clean_e, clean_o, approximate), DAY, "left")
-    for name, df, col, br in (("events_by_event_type", clean_e, "event_type", "event_type"),
-                              ("events_by_platform", clean_e, "platform", "platform"),
-                              ("orders_by_status", clean_o, "status", "order_status")):
-        out = out.join(M.category_map(M.category_counts(df, col, br), name), DAY, "left")
+    for rows, columns in ((clean_e, {"events_by_event_type": "event_type", "events_by_platform": "platform"}),
+                          (clean_o, {"orders_by_status": "status"})):
+        counts = M.category_breakdowns(rows, columns)
+        entry = lambda name: F.when(F.col("breakdown") == name, F.struct("category", "rows"))
+        out = out.join(counts.groupBy(DAY).agg(*(F.map_from_entries(F.collect_list(entry(name))).alias(name) for name in columns)), DAY, "left")
 
     fills = {}
     for f in DAILY_METRICS_SCHEMA.fields[1:]:

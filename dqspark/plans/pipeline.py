@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..feeds import CUSTOMERS, DAY, EVENTS, ORDERS, PARTITION_DATE, REJECT_REASON, Options
+from ..feeds import CUSTOMERS, DAY, EVENTS, FEEDS, ORDERS, PARTITION_DATE, REJECT_REASON, Options
 from ..operators import alerts as A
 from ..operators import daily as D
 from ..operators import metrics as M
@@ -77,53 +77,69 @@ def process_days(spark: SparkSession, raw: RawFeeds, out_root: str, days: Sequen
         return _read_report(store, days)
     raw_days = raw.for_days(days)
     stages = FeedStages(raw_days, options, days_in_plan=len(days))
-    spine = spark.createDataFrame([(d,) for d in days], T.StructType([T.StructField(DAY, T.DateType())]))
 
     persisted = []
     customers_v = stages.customers_validated.persist(StorageLevel.MEMORY_AND_DISK)
     persisted.append(customers_v)
-    counts = {"customers": _counts(customers_v)}
-    _write_split(store, "customers", customers_v, days, counts["customers"])
+    counts = {"customers": row_counts(customers_v)}
+    write_split(store, "customers", customers_v, days, counts["customers"])
 
     stored_clean_customers = store.read("clean/customers", V.split(customers_v)[0].schema) \
         .where(F.col(DAY).isin(days))
     validated = {"customers": customers_v}
     for feed in ("events", "orders"):
-        v = stages._tag(feed, stored_clean_customers).persist(StorageLevel.MEMORY_AND_DISK)
+        v = with_all_columns(stages._tag(feed, stored_clean_customers), feed).persist(StorageLevel.MEMORY_AND_DISK)
         persisted.append(v)
         validated[feed] = v
-        counts[feed] = _counts(v)
-        _write_split(store, feed, v, days, counts[feed])
+        counts[feed] = row_counts(v)
+        write_split(store, feed, v, days, counts[feed])
 
-    clean_events = validated["events"].where(F.col(REJECT_REASON).isNull())
-    hourly = M.hourly_event_counts(clean_events)
-    hourly_days = [d for d, (_, c) in counts["events"].items() if c > 0]
-    store.write_days("metrics/hourly_events", hourly, days, hourly_days)
+    write_metrics(store, days, validated)
+    write_alerts(store, days)
 
-    daily = D.daily_metrics(spine, validated["customers"], validated["events"], validated["orders"])
-    store.write_days("metrics/daily_metrics", daily, days, days)
+    for p in persisted:
+        p.unpersist()
+    return _read_report(store, days)
+
+
+def with_all_columns(rows: DataFrame, feed: str) -> DataFrame:
+    """The rows with nulls in place of columns that a delivery lacked, so that all days are stored and counted alike."""
+    kinds = {"email_valid": "boolean", "duration_ms": "double", "amount": "double"}
+    absent = [c for c in FEEDS[feed].columns if c not in rows.columns]
+    rows = rows.withColumns({c: F.lit(None).cast("timestamp" if c.endswith("_utc") else kinds.get(c, "string")) for c in absent})
+    return rows.select(*FEEDS[feed].output_columns(rows), REJECT_REASON)
+
+
+def write_metrics(store: OutputStore, days: Sequence[_dt.date], validated: dict[str, DataFrame], known_customers: bool = True) -> None:
+    """Hourly counts, the daily row and the validation report of ``days`` from the tagged rows of all three feeds.
 
+    ``known_customers`` says that every clean event and order has a clean customer of its own day.
+    """
+    spine = store.spark.createDataFrame([(d,) for d in days], T.StructType([T.StructField(DAY, T.DateType())]))
+    hourly = M.hourly_event_counts(V.split(validated["events"])[0]).checkpoint()
+    store.write_days("metrics/hourly_events", hourly, days, [r[0] for r in hourly.select(DAY).distinct().collect()])
+    daily = D.daily_metrics(spine, validated["customers"], validated["events"], validated["orders"], known_customers=known_customers)
+    store.write_days("metrics/daily_metrics", daily, days, days)
     report = D.validation_report(spine, validated)
     store.write_days("reports/validation_report", D.report_documents(report, DUP_NAMES), days, days)
 
-    history = store.read("metrics/daily_metrics", D.DAILY_METRICS_SCHEMA).select(DAY, "events_clean")
-    stored_hourly = store.read("metrics/hourly_events", HOURLY_SCHEMA).where(F.col(DAY).isin(days))
-    alerts = A.partial_load_alerts(spine, stored_hourly, history)
-    store.write_days("reports/alerts", D.alert_documents(alerts), days, days)
 
-    for p in persisted:
-        p.unpersist()
-    return _read_report(store, days)
+def write_alerts(store: OutputStore, days: Sequence[_dt.date]) -> None:
+    """The alerts documents of ``days`` from the stored metrics of these and all earlier days."""
+    spine = store.spark.createDataFrame([(d,) for d in days], T.StructType([T.StructField(DAY, T.DateType())]))
+    history = store.read("metrics/daily_metrics", D.DAILY_METRICS_SCHEMA).select(DAY, "events_clean")
+    stored_hourly = store.read("metrics/hourly_events", HOURLY_SCHEMA).where(F.col(DAY).isin(list(days)))
+    store.write_days("reports/alerts", D.alert_documents(A.partial_load_alerts(spine, stored_hourly, history)), days, days)
 
 
-def _counts(validated: DataFrame) -> dict[_dt.date, tuple[int, int]]:
+def row_counts(validated: DataFrame) -> dict[_dt.date, tuple[int, int]]:
     """(quarantine, clean) rows per day; a small driver-side result."""
     rows = validated.groupBy(DAY).agg(F.count_if(F.col(REJECT_REASON).isNotNull()).alias("q"),
                                       F.count_if(F.col(REJECT_REASON).isNull()).alias("c")).collect()
     return {r[DAY]: (r["q"], r["c"]) for r in rows}
 
 
-def _write_split(store: OutputStore, feed: str, validated: DataFrame, days, counts) -> None:
+def write_split(store: OutputStore, feed: str, validated: DataFrame, days, counts) -> None:
     clean, quarantine = V.split(validated)
     store.write_days(f"clean/{feed}", clean, days, [d for d, (_, c) in counts.items() if c > 0])
     store.write_days(f"quarantine/{feed}", quarantine, days, [d for d, (q, _) in counts.items() if q > 0])

@@ -377,6 +377,23 @@ def alert_volume_drop(spark, root):
     return A.volume_drop(_clean_volume(stages(spark, root)))
 
 
+def partial_load_alerts(spark, root):
+    """The flags of every day, as the daily job's alerts documents hold them."""
+    st = stages(spark, root)
+    return A.partial_load_alerts(st.run_days(), M.hourly_event_counts(st.clean("events")), _clean_volume(st))
+
+
+#: Thresholds to compare before the daily job uses them.
+ALERT_SETTINGS = (A.AlertSetting("default"), A.AlertSetting("full_history", min_history_days=7),
+                  A.AlertSetting("sensitive", missing_hours_threshold=2, trailing_days=3, volume_drop_pct=0.25, min_history_days=3))
+
+
+def replay_alert_thresholds(spark, root, settings=ALERT_SETTINGS):
+    """Every flag that each setting would have raised on all days."""
+    st = stages(spark, root)
+    return A.replay_thresholds(st.run_days(), M.hourly_event_counts(st.clean("events")), _clean_volume(st), settings)
+
+
 def trailing_volume_medians(spark, root):
     t = A.trailing_volume(_clean_volume(stages(spark, root)))
     return t.select(DAY, "events_clean", "trailing_days_used", F.col("trailing_median"), "drop_ratio")

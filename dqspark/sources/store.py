@@ -1,6 +1,6 @@
 """The output store: day-partitioned tables, metrics and report documents.
 
-Layout under one output root (every dataset partitioned by ``ingest_date``)::
+Layout under one output root (partitioned by ``ingest_date`` unless stated)::
 
     clean/{customers,events,orders}/ingest_date=D/
     quarantine/{customers,events,orders}/ingest_date=D/
@@ -8,6 +8,7 @@ Layout under one output root (every dataset partitioned by ``ingest_date``)::
     metrics/daily_metrics/ingest_date=D/
     reports/validation_report/ingest_date=D/    (JSON text)
     reports/alerts/ingest_date=D/               (JSON text)
+    history/events/event_date=D/                (by the day an event happened)
 
 Writes replace exactly the requested days: dynamic partition overwrite
 replaces days that have rows, and each requested day without rows is
@@ -31,6 +32,8 @@ DATASETS = (
     "clean/orders", "quarantine/orders", "metrics/hourly_events", "metrics/daily_metrics",
     "reports/validation_report", "reports/alerts",
 )
+# Datasets that are partitioned by another date than the delivery's.
+PARTITION_COLUMNS = {"history/events": "event_date"}
 DOCUMENT_SCHEMA = T.StructType([T.StructField("value", T.StringType()),
                                 T.StructField(DAY, T.DateType())])
 
@@ -44,7 +47,11 @@ class OutputStore:
         return f"{self.root}/{dataset}"
 
     def _day_path(self, dataset: str, day: _dt.date) -> str:
-        return f"{self.path(dataset)}/{DAY}={day.isoformat()}"
+        return f"{self.path(dataset)}/{self.partition_column(dataset)}={day.isoformat()}"
+
+    @staticmethod
+    def partition_column(dataset: str) -> str:
+        return PARTITION_COLUMNS.get(dataset, DAY)
 
     @staticmethod
     def format(dataset: str) -> str:
@@ -64,8 +71,9 @@ class OutputStore:
         if not days:
             return
         fmt = self.format(dataset)
-        writer = self._writer(df)
-        empty = df.limit(0).drop(DAY)
+        column = self.partition_column(dataset)
+        writer = self._writer(df, column)
+        empty = df.limit(0).drop(column)
         if days_with_rows is None:
             empties = days
         else:
@@ -82,14 +90,14 @@ class OutputStore:
 
     def replace(self, dataset: str, df: DataFrame) -> DataFrame:
         """Write ``df`` in place of the days it has rows for; returns the stored table."""
-        getattr(self._writer(df), self.format(dataset))(self.path(dataset))
+        getattr(self._writer(df, self.partition_column(dataset)), self.format(dataset))(self.path(dataset))
         return self.read(dataset, df.schema)
 
     @staticmethod
-    def _writer(df: DataFrame):
+    def _writer(df: DataFrame, column: str):
         # Few files for each day; adaptive execution splits a large day and merges small ones.
-        return (df.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy(DAY))
+        return (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy(column))
 
     @staticmethod
     def _write_one(df: DataFrame, path: str, fmt: str) -> None:
