@@ -28,6 +28,7 @@ from ..operators import alerts as A
 from ..operators import daily as D
 from ..operators import dedupe as DD
 from ..operators import metrics as M
+from ..operators import trailing as TR
 from ..operators import validate as V
 from ..session import configure, fresh_output_root
 from ..sources.raw import RawFeeds, load_raw_feeds
@@ -412,6 +413,38 @@ def own_day_hour_coverage(spark, root, threshold: int = A.MISSING_HOURS_THRESHOL
     return j.select(DAY, own.alias("own_hours"), missing.alias("missing_hours"), sev.alias("severity"))
 
 
+def trailing_active_customers(spark, root):
+    """Distinct customers active in the last 7 and 28 days, merged from each day's stored bitmap."""
+    st = stages(spark, root)
+    store = OutputStore(spark, fresh_output_root(spark, "active"))
+    stored = store.replace("metrics/customer_bitmaps", TR.customer_bitmaps(st.clean("events"), st.clean("orders")))
+    return TR.trailing_active_customers(st.run_days(), stored)
+
+
+def trailing_percentiles(spark, root):
+    """Approximate percentiles of durations and amounts over the last 7 and 28 days, merged from each day's stored sketch."""
+    st = stages(spark, root)
+    store = OutputStore(spark, fresh_output_root(spark, "sketches"))
+    return TR.trailing_percentiles(st.run_days(), store.replace("metrics/value_sketches", TR.value_sketches(st.clean("events"), st.clean("orders"))))
+
+
+def unmapped_category_values(spark, root):
+    """Category texts that standardization doesn't know, with the rows each one quarantines, to decide which aliases to add."""
+    st = stages(spark, root)
+    parts = []
+    for feed, columns in (("customers", ("country", "status")), ("events", ("platform",)), ("orders", ("currency", "status"))):
+        # Copies of a delivered line are equal, so any of them tells the line's raw cells.
+        lines = st.raw.feed(feed).groupBy(F.col(PARTITION_DATE).alias(DAY), "file_name", "line_no").agg(
+            *(F.first(F.nullif(strip_lower(c), F.lit(""))).alias(f"_raw_{c}") for c in columns))
+        unknown = [F.when(F.col(c).isNull(), F.struct(F.lit(c).alias("column_name"), F.col(f"_raw_{c}").alias("value"))) for c in columns]
+        rows = (st.validated(feed).join(lines, [DAY, "file_name", "line_no"])
+                .select(DAY, REJECT_REASON, F.explode(F.array_compact(F.array(*unknown))).alias("_each")))
+        parts.append(rows.groupBy(F.lit(feed).alias("feed"), "_each.column_name", "_each.value").agg(
+            F.count("*").alias("rows"), F.count_if(~F.contains(REJECT_REASON, F.lit("|"))).alias("only_reason"),
+            F.min(DAY).alias("first_date"), F.max(DAY).alias("last_date")))
+    return _union(parts)
+
+
 def missing_hours_list(spark, root):
     st = stages(spark, root)
     ev = st.clean("events").where(F.to_date("event_time_utc") == F.col(DAY))
