@@ -96,3 +96,7 @@ def test_flags_and_the_growing_history(spark, folder):
     assert flags == {D1: [("missing_hour_coverage", "medium")], D2: [("missing_hour_coverage", "high"), ("volume_drop_vs_trailing_median", "high")]}
     from dqspark.plans.jobs import scan_metrics_history
     assert sorted(map(tuple, scan_metrics_history(spark, folder).collect())) == [(D1, 3), (D2, 0)]
+
+
+def test_category_texts_without_an_alias(spark, folder):
+    assert list(map(tuple, queries.unmapped_category_values(spark, folder).collect())) == [("customers", "country", "mars", 1, 1, D2, D2)]
