@@ -9,6 +9,7 @@ Layout under one output root (partitioned by ``ingest_date`` unless stated)::
     reports/validation_report/ingest_date=D/    (JSON text)
     reports/alerts/ingest_date=D/               (JSON text)
     history/events/event_date=D/                (by the day an event happened)
+    stream/<name>/batch=N/ingest_date=D/        (what each batch of a stream brought)
 
 Writes replace exactly the requested days: dynamic partition overwrite
 replaces days that have rows, and each requested day without rows is
@@ -93,6 +94,10 @@ class OutputStore:
         getattr(self._writer(df, self.partition_column(dataset)), self.format(dataset))(self.path(dataset))
         return self.read(dataset, df.schema)
 
+    def write_batch(self, dataset: str, df: DataFrame, batch: int) -> None:
+        """Write one stream batch to a folder of its own; a repeated batch replaces it."""
+        df.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY).parquet(f"{self.path(dataset)}/batch={batch}")
+
     @staticmethod
     def _writer(df: DataFrame, column: str):
         # Few files for each day; adaptive execution splits a large day and merges small ones.
