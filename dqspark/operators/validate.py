@@ -17,6 +17,8 @@ from ..functions.text import strip
 # Broadcast the day's clean customer ids only while this many keys are proven
 # possible at most (days in the plan times the id space of one day).
 BROADCAST_KEY_LIMIT = 2_000_000
+#: The reason of rows whose customer is not among the clean ones of their day.
+ORPHAN = "orphan_customer_id"
 
 
 def missing_required(df: DataFrame, spec: FeedSpec) -> list[str]:
@@ -80,7 +82,7 @@ def partition_date_rules(spec: FeedSpec):
 def tag(df: DataFrame, spec: FeedSpec, clean_customers: DataFrame | None = None,
         options: Options | None = None, days_in_plan: int | None = None) -> DataFrame:
     """Add ``reject_reason`` to cleaned rows of a feed (keeps the spec's columns)."""
-    needs_match = any(tok == "orphan_customer_id" for tok, _ in spec.rules) \
+    needs_match = any(tok == ORPHAN for tok, _ in spec.rules) \
         and not missing_required(df, spec)
     work = attach_customer_match(df, clean_customers, days_in_plan) if needs_match else df
     return work.withColumn(REJECT_REASON, reject_reason(work, spec, options)).drop(KNOWN_CUSTOMER)

@@ -65,12 +65,16 @@ def table_schema(df: DataFrame) -> T.StructType:
 
 
 def process_days(spark: SparkSession, raw: RawFeeds, out_root: str, days: Sequence[_dt.date],
-                 options: Options | None = None) -> DataFrame:
+                 options: Options | None = None, feeds: Sequence[str] = tuple(FEEDS)) -> DataFrame:
     """Run the job for ``days`` (each treated as a delivery; empty feeds allowed).
 
+    ``feeds`` names the feeds to process; of the others the stored rows stay and are counted as they are.  New customers
+    change which events and orders are orphans, so they can't be processed alone.  Rows of erased customers are not stored again.
     Returns the validation report rows of those days, read back from the store.
     """
     configure(spark)
+    if "customers" in feeds and set(feeds) != set(FEEDS):
+        raise ValueError("customers can only be processed together with events and orders")
     days = sorted({_to_date(d) for d in days})
     store = OutputStore(spark, out_root)
     if not days:
@@ -78,23 +82,20 @@ def process_days(spark: SparkSession, raw: RawFeeds, out_root: str, days: Sequen
     raw_days = raw.for_days(days)
     stages = FeedStages(raw_days, options, days_in_plan=len(days))
 
-    persisted = []
-    customers_v = stages.customers_validated.persist(StorageLevel.MEMORY_AND_DISK)
-    persisted.append(customers_v)
-    counts = {"customers": row_counts(customers_v)}
-    write_split(store, "customers", customers_v, days, counts["customers"])
-
-    stored_clean_customers = store.read("clean/customers", V.split(customers_v)[0].schema) \
-        .where(F.col(DAY).isin(days))
-    validated = {"customers": customers_v}
-    for feed in ("events", "orders"):
-        v = with_all_columns(stages._tag(feed, stored_clean_customers), feed).persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(v)
-        validated[feed] = v
-        counts[feed] = row_counts(v)
-        write_split(store, feed, v, days, counts[feed])
-
-    write_metrics(store, days, validated)
+    persisted, validated, clean_customers = [], {}, None
+    for feed in ("customers", "events", "orders"):
+        if feed in feeds:
+            tagged = stages.customers_validated if feed == "customers" else with_all_columns(stages._tag(feed, clean_customers), feed)
+            validated[feed] = store.without_erased(tagged).persist(StorageLevel.MEMORY_AND_DISK)
+            persisted.append(validated[feed])
+            write_split(store, feed, validated[feed], days, row_counts(validated[feed]))
+        else:
+            validated[feed] = stored_rows(store, feed, stages.cleaned(feed).schema).where(F.col(DAY).isin(days))
+        if feed == "customers":
+            clean_customers = store.read("clean/customers", V.split(validated[feed])[0].schema).where(F.col(DAY).isin(days))
+
+    # Stored rows may have been released for a customer of a later day.
+    write_metrics(store, days, validated, known_customers=set(feeds) == set(FEEDS))
     write_alerts(store, days)
 
     for p in persisted:
@@ -102,6 +103,12 @@ def process_days(spark: SparkSession, raw: RawFeeds, out_root: str, days: Sequen
     return _read_report(store, days)
 
 
+def stored_rows(store: OutputStore, feed: str, schema: T.StructType) -> DataFrame:
+    """All stored rows of a feed, whose clean table has ``schema``; clean ones have no reject reason."""
+    quarantine = store.read(f"quarantine/{feed}", T.StructType([*schema.fields, T.StructField(REJECT_REASON, T.StringType())]))
+    return V.union_clean_quarantine(store.read(f"clean/{feed}", schema), quarantine)
+
+
 def with_all_columns(rows: DataFrame, feed: str) -> DataFrame:
     """The rows with nulls in place of columns that a delivery lacked, so that all days are stored and counted alike."""
     kinds = {"email_valid": "boolean", "duration_ms": "double", "amount": "double"}
@@ -124,12 +131,20 @@ def write_metrics(store: OutputStore, days: Sequence[_dt.date], validated: dict[
     store.write_days("reports/validation_report", D.report_documents(report, DUP_NAMES), days, days)
 
 
-def write_alerts(store: OutputStore, days: Sequence[_dt.date]) -> None:
-    """The alerts documents of ``days`` from the stored metrics of these and all earlier days."""
+def write_alerts(store: OutputStore, days: Sequence[_dt.date], only_changed: bool = False) -> None:
+    """The alerts documents of ``days`` from the stored metrics of these and all earlier days.
+
+    With ``only_changed``, documents that equal the stored ones are not written again.
+    """
     spine = store.spark.createDataFrame([(d,) for d in days], T.StructType([T.StructField(DAY, T.DateType())]))
     history = store.read("metrics/daily_metrics", D.DAILY_METRICS_SCHEMA).select(DAY, "events_clean")
     stored_hourly = store.read("metrics/hourly_events", HOURLY_SCHEMA).where(F.col(DAY).isin(list(days)))
-    store.write_days("reports/alerts", D.alert_documents(A.partial_load_alerts(spine, stored_hourly, history)), days, days)
+    documents = D.alert_documents(A.partial_load_alerts(spine, stored_hourly, history))
+    if only_changed:
+        stored = store.read("reports/alerts", DOCUMENT_SCHEMA).withColumnRenamed("value", "document")
+        documents = documents.join(stored, [DAY, "document"], "left_anti").checkpoint()
+        days = [r[0] for r in documents.select(DAY).collect()]
+    store.write_days("reports/alerts", documents, days, days)
 
 
 def row_counts(validated: DataFrame) -> dict[_dt.date, tuple[int, int]]:

@@ -27,6 +27,7 @@ from ..functions.identifiers import is_valid_email
 from ..operators import alerts as A
 from ..operators import daily as D
 from ..operators import dedupe as DD
+from ..operators import episodes as E
 from ..operators import metrics as M
 from ..operators import trailing as TR
 from ..operators import validate as V
@@ -550,6 +551,12 @@ def current_customers(spark, root):
                     "_r.status", "_r.created_at_utc", "clean_days")
 
 
+def customer_quarantine_episodes(spark, root):
+    """Each period for which a customer was quarantined, why, and the events and orders that it held back."""
+    st = stages(spark, root)
+    return E.quarantine_episodes(*(st.validated(feed) for feed in FEED_NAMES))
+
+
 def clean_order_amounts(spark, root):
     o = stages(spark, root).clean("orders")
     return o.groupBy(DAY, "currency", "status").agg(

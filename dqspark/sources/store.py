@@ -9,6 +9,8 @@ Layout under one output root (partitioned by ``ingest_date`` unless stated)::
     reports/validation_report/ingest_date=D/    (JSON text)
     reports/alerts/ingest_date=D/               (JSON text)
     history/events/event_date=D/                (by the day an event happened)
+    deliveries/ingest_date=D/                   (what the day's stored outputs were made from)
+    erased/customers/                           (ids that are kept out; not partitioned)
     stream/<name>/batch=N/ingest_date=D/        (what each batch of a stream brought)
 
 Writes replace exactly the requested days: dynamic partition overwrite
@@ -35,6 +37,7 @@ DATASETS = (
 )
 # Datasets that are partitioned by another date than the delivery's.
 PARTITION_COLUMNS = {"history/events": "event_date"}
+ERASED = "erased/customers"
 DOCUMENT_SCHEMA = T.StructType([T.StructField("value", T.StringType()),
                                 T.StructField(DAY, T.DateType())])
 
@@ -108,9 +111,29 @@ class OutputStore:
     def _write_one(df: DataFrame, path: str, fmt: str) -> None:
         getattr(df.coalesce(1).write.mode("overwrite"), fmt)(path)
 
+    # -- erased customers --------------------------------------------------------
+    def erased_customers(self) -> DataFrame | None:
+        """The ids of customers whose rows must not be stored; nothing if there never were any."""
+        ids = self._load(ERASED, T.StructType([T.StructField("customer_id", T.StringType())]))
+        return None if ids is None else ids.distinct()
+
+    def remember_erased(self, ids: DataFrame) -> None:
+        ids.select("customer_id").write.mode("append").parquet(self.path(ERASED))
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """The rows whose customer was not erased; rows without a customer stay."""
+        ids = self.erased_customers()
+        if ids is None or "customer_id" not in rows.columns:
+            return rows
+        return rows.join(ids, "customer_id", "left_anti").select(*rows.columns)
+
     # -- reads -----------------------------------------------------------------
     def read(self, dataset: str, schema: T.StructType) -> DataFrame:
         """The stored rows (``schema`` includes ``ingest_date``); empty if absent."""
+        found = self._load(dataset, schema)
+        return self.spark.createDataFrame([], schema) if found is None else found
+
+    def _load(self, dataset: str, schema: T.StructType) -> DataFrame | None:
         fmt = self.format(dataset)
         try:
             df = (self.spark.read.schema(schema).option("basePath", self.path(dataset))
@@ -118,5 +141,5 @@ class OutputStore:
             return df.select(*[f.name for f in schema.fields])
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return self.spark.createDataFrame([], schema)
+                return None
             raise

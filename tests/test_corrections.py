@@ -8,12 +8,13 @@ import pytest
 from dqspark.feeds import DAY, FEEDS, Options
 from dqspark.operators import alerts as A
 from dqspark.operators import event_history as H
+from dqspark.operators.episodes import quarantine_episodes
 from dqspark.plans import corrections as C
 from dqspark.plans import pipeline as P
 from dqspark.plans.deliveries import process_deliveries
 from dqspark.sources.csv import read_raw_csv
 from dqspark.sources.raw import RawFeeds
-from dqspark.sources.store import OutputStore
+from dqspark.sources.store import DOCUMENT_SCHEMA, OutputStore
 
 D = [dt.date(2026, 3, d) for d in range(1, 8)]
 EVENT = "event_id string, event_time_utc timestamp, customer_id string, event_type string, platform string, session_id string, duration_ms double, ingest_date date"
@@ -96,6 +97,72 @@ def test_further_aliases_change_reasons_only_where_they_apply(spark, out_root):
                    *(("events", d, f"e{k}3", "orphan_customer_id", None) for k, d in enumerate(D[:2]))]
 
 
+def outputs(store, raw):
+    """Every stored output that a rerun must reproduce."""
+    schemas = C.table_schemas(raw)
+    tables = {feed: P.stored_rows(store, feed, schemas[feed]) for feed in FEEDS}
+    tables["daily"] = store.read("metrics/daily_metrics", P.D.DAILY_METRICS_SCHEMA)
+    tables["hourly"] = store.read("metrics/hourly_events", P.HOURLY_SCHEMA)
+    tables |= {kind: store.read(f"reports/{kind}", DOCUMENT_SCHEMA) for kind in ("validation_report", "alerts")}
+    return {name: sorted(map(repr, table.collect())) for name, table in tables.items()}
+
+
+def test_only_days_with_changed_deliveries_are_processed_again(spark, out_root):
+    raw, store = raw_feeds(spark), OutputStore(spark, out_root)
+    early = raw.with_feed("customers", raw.customers.where("partition_date != '2026-03-01' or customer_id != 'c00001'"))
+    first = {r[DAY]: r for r in C.refresh_changed_days(spark, early, store).collect()}
+    assert [(r.reprocessed, r.old_events_clean, r.events_clean, r.orders_clean) for _, r in sorted(first.items())] == [(True, None, 0, 0), (True, None, 2, 2)]
+    second = {r[DAY]: r for r in C.refresh_changed_days(spark, raw, store).collect()}
+    assert [(r.reprocessed, r.old_events_clean, r.events_clean, r.orders_clean) for _, r in sorted(second.items())] == [(True, 0, 1, 1), (False, 2, 2, 2)]
+    afresh = OutputStore(spark, out_root + "-afresh")
+    P.process_days(spark, raw, afresh.root, D[:2])
+    assert outputs(store, raw) == outputs(afresh, raw)
+    assert not any(r.reprocessed for r in C.refresh_changed_days(spark, raw, store).collect())
+
+
+def test_erased_customers_stay_away(spark, out_root):
+    raw, store = raw_feeds(spark), OutputStore(spark, out_root)
+    schemas = C.table_schemas(raw)
+    P.process_days(spark, raw, out_root, D[:2])
+    C.update_event_history(store, schemas["events"], D[:2])
+    before = reasons(store, schemas)
+    asked = spark.createDataFrame([("c00001",), ("c00004",), (None,)], "customer_id string")
+    C.erase_customers(store, schemas, asked)
+    left = {k: v for k, v in before.items() if k[2][-1] not in "14"}
+    assert reasons(store, schemas) == left and len(left) == 9
+    assert {r.customer_id for r in store.read(C.HISTORY, schemas["events"]).collect()} == {"c00002"}
+    stored = outputs(store, raw)
+    C.erase_customers(store, schemas, asked)
+    P.process_days(spark, raw, out_root, [D[1]])
+    assert outputs(store, raw) == stored and store.erased_customers().count() == 2
+
+
+def test_redelivered_orders_replace_orders_only(spark, out_root):
+    raw, store = raw_feeds(spark), OutputStore(spark, out_root)
+    P.process_days(spark, raw, out_root, D[:2])
+    before = outputs(store, raw)
+    orders = raw.orders.where("order_id = 'o11'").replace({"o11": "o99"}, subset=["order_id"])
+    # Events are left out of the second run's input: their stored rows must stay.
+    P.process_days(spark, raw.with_feed("orders", orders).with_feed("events", raw.events.limit(0)), out_root, [D[1]], feeds=["orders"])
+    after = outputs(store, raw)
+    assert {name for name in after if after[name] != before[name]} == {"orders", "daily", "validation_report"}
+    assert {k[2] for k in reasons(store, C.table_schemas(raw)) if k[0] == "orders"} == {"o01", "o02", "o99"}
+    with pytest.raises(ValueError, match="together"):
+        P.process_days(spark, raw, out_root, [D[1]], feeds=["customers"])
+
+
+def test_quarantine_episodes(spark):
+    bad, worse = "invalid_email", "invalid_status|invalid_email"
+    days = {"c1": [None, bad, worse, None, bad], "c2": [bad, "-", bad, "-", "-"], "c3": [None] * 5}
+    customers = [(c, D[k], reason) for c, reasons in days.items() for k, reason in enumerate(reasons) if reason != "-"] + [(None, D[0], "missing_customer_id")]
+    orphan = "orphan_customer_id"
+    events = [("c1", D[1], orphan)] * 3 + [("c1", D[2], orphan), ("c1", D[2], "missing_platform|" + orphan), ("c2", D[1], orphan), ("c1", D[3], None), (None, D[0], orphan)]
+    frame = lambda rows: spark.createDataFrame(rows, "customer_id string, ingest_date date, reject_reason string")
+    got = sorted(map(tuple, quarantine_episodes(frame(customers), frame(events), frame([("c2", D[2], orphan)])).collect()))
+    assert got == [("c1", D[1], D[2], 2, ["invalid_email", "invalid_status"], D[3], 4, 0), ("c1", D[4], D[4], 1, ["invalid_email"], None, 0, 0),
+                   ("c2", D[0], D[2], 2, ["invalid_email"], None, 0, 1)]
+
+
 def deliver(folder, day, files):
     path = folder / f"ingest_date={day}"
     path.mkdir(parents=True)
