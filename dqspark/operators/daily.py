@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,48 +83,41 @@ def daily_metrics(days: DataFrame, customers: DataFrame, events: DataFrame, orde
         o = o.drop("active_customers_orders")
 
     clean_c, clean_e, clean_o = _clean(customers), _clean(events), _clean(orders)
-    out = days
-    for part in (c, e, o):
-        out = out.join(part, DAY, "left")
+    parts = [c, e, o]
     if approximate:
-        out = out.join(M.active_customers(days, clean_e, clean_o, approximate=True), DAY, "left")
-    out = out.withColumns({
-        f"quarantine_rate_{f}": M.rate(F.col(f"{f}_quarantine"), F.col(f"{f}_total"))
-        for f in ("customers", "events", "orders")})
-
-    for name, rows in (("events", clean_e), ("orders", clean_o)):
-        column = f"orphan_customer_rate_{name}"
-        out = out.withColumn(column, zero_d) if known_customers else out.join(
-            M.orphan_rate(rows, clean_c).select(DAY, F.col("orphan_rate").alias(column)), DAY, "left")
+        parts.append(M.active_customers(days, clean_e, clean_o, approximate=True))
+    if not known_customers:
+        parts += [M.orphan_rate(rows, clean_c).select(DAY, F.col("orphan_rate").alias(f"orphan_customer_rate_{name}"))
+                  for name, rows in (("events", clean_e), ("orders", clean_o))]
 
     if duplicate_sources is not None:
         std_e, std_o = duplicate_sources
         for name, df, key in (("events", std_e, "event_id"), ("orders", std_o, "order_id")):
-            out = out.join(M.duplicate_id_rate(df, key).withColumnRenamed("rate", f"duplicate_id_rate_{name}"),
-                           DAY, "left")
+            parts.append(M.duplicate_id_rate(df, key).withColumnRenamed("rate", f"duplicate_id_rate_{name}"))
             full = M.duplicate_row_rate(df, [x for x in df.columns if x not in ("file_name", "line_no", "_raw_ingest_date")])
-            out = out.join(full.withColumnRenamed("rate", f"duplicate_fullrow_rate_{name}"), DAY, "left")
-    else:
-        out = out.withColumns({f"duplicate_{k}_rate_{f}": zero_d
-                               for k in ("id", "fullrow") for f in ("events", "orders")})
+            parts.append(full.withColumnRenamed("rate", f"duplicate_fullrow_rate_{name}"))
 
-    out = out.join(M.percentiles(days, clean_e, clean_o, approximate), DAY, "left")
+    parts.append(M.percentiles_by_day(clean_e, clean_o, approximate))
     for rows, columns in ((clean_e, {"events_by_event_type": "event_type", "events_by_platform": "platform"}),
                           (clean_o, {"orders_by_status": "status"})):
         counts = M.category_breakdowns(rows, columns)
         entry = lambda name: F.when(F.col("breakdown") == name, F.struct("category", "rows"))
-        out = out.join(counts.groupBy(DAY).agg(*(F.map_from_entries(F.collect_list(entry(name))).alias(name) for name in columns)), DAY, "left")
-
-    fills = {}
-    for f in DAILY_METRICS_SCHEMA.fields[1:]:
-        if isinstance(f.dataType, T.LongType):
-            fills[f.name] = zero_l
-        elif isinstance(f.dataType, T.DoubleType):
-            fills[f.name] = zero_d
-        else:
-            fills[f.name] = M.empty_count_map()
-    out = out.withColumns({n: F.coalesce(F.col(n), v) for n, v in fills.items()})
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in DAILY_METRICS_SCHEMA.fields])
+        parts.append(counts.groupBy(DAY).agg(*(F.map_from_entries(F.collect_list(entry(name))).alias(name) for name in columns)))
+
+    # Each part has at most one row per day, so one small shuffle puts them side by side.
+    stacked = days.select(DAY, F.lit(True).alias("_run"))
+    for part in parts:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    out = stacked.groupBy(DAY).agg(*[F.first(name, ignorenulls=True).alias(name) for name in stacked.columns if name != DAY]).where("_run")
+
+    def value(field: T.StructField) -> Column:
+        if field.name.startswith("quarantine_rate_"):
+            feed = field.name.removeprefix("quarantine_rate_")
+            return M.rate(F.col(f"{feed}_quarantine"), F.col(f"{feed}_total"))
+        none = zero_l if isinstance(field.dataType, T.LongType) else zero_d if isinstance(field.dataType, T.DoubleType) else M.empty_count_map()
+        return F.coalesce(field.name, none) if field.name in stacked.columns else none
+
+    return out.select(DAY, *[value(f).cast(f.dataType).alias(f.name) for f in DAILY_METRICS_SCHEMA.fields[1:]])
 
 
 REPORT_COLUMNS = ("ingest_date", "feed", "total", "clean", "quarantine", "by_reason", "dup_full_row", "dup_id")

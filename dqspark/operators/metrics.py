@@ -200,9 +200,8 @@ def orphan_rate(rows: DataFrame, clean_customers: DataFrame) -> DataFrame:
     ).withColumn("orphan_rate", rate(F.col("unmatched"), F.col("rows")))
 
 
-def percentiles(days: DataFrame, clean_events: DataFrame, clean_orders: DataFrame,
-                approximate: bool = False) -> DataFrame:
-    """p50 and p95 of clean durations and amounts per run day (0.0 without values).
+def percentiles_by_day(clean_events: DataFrame, clean_orders: DataFrame, approximate: bool = False) -> DataFrame:
+    """p50 and p95 of clean durations and amounts per day that has any of these values.
 
     Both value columns go through one quantile plan, keyed by a metric name.
     """
@@ -211,9 +210,15 @@ def percentiles(days: DataFrame, clean_events: DataFrame, clean_orders: DataFram
               .unionByName(clean_orders.select(DAY, F.lit("amount").alias("_metric"),
                                                F.col("amount").alias("_x"))))
     res = q(values, [DAY, "_metric"], "_x")
-    wide = res.groupBy(DAY).agg(*[
+    return res.groupBy(DAY).agg(*[
         F.max(F.when(F.col("_metric") == m, F.col(p))).alias(f"{m}_{p}")
         for m in ("duration_ms", "amount") for p in ("p50", "p95")])
+
+
+def percentiles(days: DataFrame, clean_events: DataFrame, clean_orders: DataFrame,
+                approximate: bool = False) -> DataFrame:
+    """As :func:`percentiles_by_day` for every run day, 0.0 without values."""
+    wide = percentiles_by_day(clean_events, clean_orders, approximate)
     names = ["duration_ms_p50", "duration_ms_p95", "amount_p50", "amount_p95"]
     out = on_days(days, wide, {n: F.lit(0.0) for n in names})
     return out.select(DAY, *names)

@@ -45,45 +45,36 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str,
     ``p<100 q>`` (``p50``, ``p95``).
     """
     g = list(group_cols)
+    # Both readers of the counted values need the same rows, so that Spark shuffles these only once.
     hist = (df.where(F.col(value).isNotNull())
             .groupBy(*g, F.col(value).alias("_v"))
             .agg(F.count(F.lit(1)).alias("_n"))
-            .withColumn("_b", _bucket(F.col("_v"))))
-    buckets = hist.groupBy(*g, "_b").agg(F.sum("_n").alias("_bn"))
-    w = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    buckets = (buckets.withColumn("_end", F.sum("_bn").over(w))
-               .withColumn("_start", F.col("_end") - F.col("_bn"))
-               .withColumn("_total", F.max("_end").over(Window.partitionBy(*g))))
-
-    targets = []
-    for i, q in enumerate(quantiles):
-        h = (F.col("_total") - 1) * F.lit(float(q))
-        lo = F.floor(h).cast("long")
-        targets.append(F.struct(F.lit(i).alias("_qi"), F.lit("lo").alias("_side"), lo.alias("_r"),
-                                (h - lo).alias("_frac")))
-        targets.append(F.struct(F.lit(i).alias("_qi"), F.lit("hi").alias("_side"),
-                                F.ceil(h).cast("long").alias("_r"), (h - lo).alias("_frac")))
-    wanted = (buckets.where((F.col("_start") == 0))
-              .select(*g, "_total", F.explode(F.array(*targets)).alias("_t"))
-              .select(*g, "_t.*"))
-    located = (wanted.join(buckets.select(*g, "_b", "_start", "_bn"), g)
-               .where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_start") + F.col("_bn"))))
-    needed = located.select(*g, "_b", "_start").distinct()
-    wv = Window.partitionBy(*g, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (hist.join(needed, [*g, "_b"])
-              .withColumn("_hi_rank", F.col("_start") + F.sum("_n").over(wv))
-              .withColumn("_lo_rank", F.col("_hi_rank") - F.col("_n")))
-    picked = (located.join(ranked.select(*g, "_b", "_v", "_lo_rank", "_hi_rank"), [*g, "_b"])
-              .where((F.col("_r") >= F.col("_lo_rank")) & (F.col("_r") < F.col("_hi_rank")))
-              .groupBy(*g, "_qi")
-              .agg(F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_vlo"),
-                   F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_vhi"),
-                   F.max("_frac").alias("_frac")))
-    interp = F.when((F.col("_frac") == 0) | (F.col("_vlo") == F.col("_vhi")), F.col("_vlo")).otherwise(
-        F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-    result = picked.groupBy(*g).agg(*[
-        F.max(F.when(F.col("_qi") == i, interp)).alias(_qname(q)) for i, q in enumerate(quantiles)])
-    return result
+            .withColumn("_b", _bucket(F.col("_v")))
+            .where(F.col("_b").isNotNull()))
+    group = Window.partitionBy(*g)
+    upto = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    buckets = (hist.groupBy(*g, "_b").agg(F.sum("_n").alias("_bn"))
+               .select(*g, "_b", (F.sum("_bn").over(upto) - F.col("_bn")).alias("_start"), "_bn", F.sum("_bn").over(group).alias("_total")))
+
+    place = lambda q: (F.col("_total") - 1) * F.lit(float(q))
+    ranks = F.array(*[F.struct(F.lit(f"{side}{i}").alias("name"), rank(place(q)).cast("long").alias("rank"))
+                      for i, q in enumerate(quantiles) for side, rank in (("lo", F.floor), ("hi", F.ceil))])
+    within = lambda ranks, start, n: F.filter(ranks, lambda r: (r["rank"] >= start) & (r["rank"] < start + n))
+    needed = (buckets.withColumn("_ranks", within(ranks, F.col("_start"), F.col("_bn"))).where(F.size("_ranks") > 0)
+              .select(*g, "_b", "_start", "_total", "_ranks"))
+    before = Window.partitionBy(*g, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    picked = (hist.join(needed, [*g, "_b"])
+              .withColumn("_first", F.col("_start") + F.sum("_n").over(before) - F.col("_n"))
+              .select(*g, "_v", "_total", F.explode(within(F.col("_ranks"), F.col("_first"), F.col("_n"))["name"]).alias("_name"))
+              .groupBy(*g).agg(F.max("_total").alias("_total"), *[
+                  F.max(F.when(F.col("_name") == f"{side}{i}", F.col("_v"))).alias(f"_{side}{i}")
+                  for i in range(len(quantiles)) for side in ("lo", "hi")]))
+
+    def interpolated(i: int, q: float) -> Column:
+        low, high, share = F.col(f"_lo{i}"), F.col(f"_hi{i}"), place(q) - F.floor(place(q))
+        return F.when((share == 0) | (low == high), low).otherwise(low + share * (high - low)).alias(_qname(q))
+
+    return picked.select(*g, *[interpolated(i, q) for i, q in enumerate(quantiles)])
 
 
 def approx_quantiles(df: DataFrame, group_cols: Sequence[str], value: str,

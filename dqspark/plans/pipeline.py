@@ -1,10 +1,9 @@
 """The daily job: raw feeds of one or many ingest dates to every stored output.
 
 ``process_days`` is one plan over all requested days: each feed is cleaned,
-de-duplicated and validated once, the clean customers are written first and
-read back (a written table cuts the lineage and is what events and orders
-check orphans against), then the other tables, hourly and daily metrics,
-the validation report and the alerts are written.  Alerts read the stored
+de-duplicated and validated once, written, and read back (a written table cuts
+the lineage).  Customers come first, as events and orders check orphans against
+them; hourly and daily metrics, the validation report and the alerts come last.  Alerts read the stored
 metrics history after the day's upsert, so earlier runs' days count.
 """
 
@@ -82,24 +81,24 @@ def process_days(spark: SparkSession, raw: RawFeeds, out_root: str, days: Sequen
     raw_days = raw.for_days(days)
     stages = FeedStages(raw_days, options, days_in_plan=len(days))
 
-    persisted, validated, clean_customers = [], {}, None
+    validated, clean_customers = {}, None
     for feed in ("customers", "events", "orders"):
         if feed in feeds:
             tagged = stages.customers_validated if feed == "customers" else with_all_columns(stages._tag(feed, clean_customers), feed)
-            validated[feed] = store.without_erased(tagged).persist(StorageLevel.MEMORY_AND_DISK)
-            persisted.append(validated[feed])
-            write_split(store, feed, validated[feed], days, row_counts(validated[feed]))
+            tagged = store.without_erased(tagged).persist(StorageLevel.MEMORY_AND_DISK)
+            write_split(store, feed, tagged, days, row_counts(tagged))
+            tagged.unpersist()
+            schema = V.split(tagged)[0].schema
         else:
-            validated[feed] = stored_rows(store, feed, stages.cleaned(feed).schema).where(F.col(DAY).isin(days))
+            schema = stages.cleaned(feed).schema
+        # What follows reads the stored rows: few columns of them, and nothing is computed again if an executor is lost.
+        validated[feed] = stored_rows(store, feed, schema).where(F.col(DAY).isin(days))
         if feed == "customers":
-            clean_customers = store.read("clean/customers", V.split(validated[feed])[0].schema).where(F.col(DAY).isin(days))
+            clean_customers = store.read("clean/customers", schema).where(F.col(DAY).isin(days))
 
     # Stored rows may have been released for a customer of a later day.
     write_metrics(store, days, validated, known_customers=set(feeds) == set(FEEDS))
     write_alerts(store, days)
-
-    for p in persisted:
-        p.unpersist()
     return _read_report(store, days)
 
 
