@@ -1,13 +1,14 @@
 """Replacement of personal data by keyed surrogates of the same type and format.
 
-Email addresses, phone and card numbers, IPv4 addresses and names of persons are found in each
-text.  A person is found by a title or a listed given name; all words of the name are replaced, also where
+Email addresses, phone, card and bank account numbers (IBAN), IP addresses, streets with a house number and names of
+persons are found in each text.  A person is found by a title or a listed given name; all words of the name are replaced, also where
 the text has one of them alone.  The same entity gets the same surrogate everywhere, and different entities get different ones:
 
 * Digits go through a keyed permutation of all numbers of their length, so no two can meet.
   Signs between digits, country codes, the validity of check digits and whether an IP address is private stay.
+  Of an IPv6 address the first group stays.
 * Given names change places with others of the same gender and script, also by a keyed permutation; initials become other letters.
-* Surnames and email names become invented words in their script and case, drawn by a keyed hash.  A
+* Surnames, streets and email names become invented words in their script and case, drawn by a keyed hash.  A
   first pass over the corpus finds entities that drew the same word, and all but one draw again.
 
 Without the key, surrogates can't be traced back.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import ipaddress
 import random
 import re
 from collections.abc import Callable, Iterator
@@ -51,7 +53,8 @@ MOST_REDRAWN = 1_000_000
 _GIVEN = {name.lower(): (script, gender, i) for (script, gender), names in GIVEN_NAMES.items() for i, name in enumerate(names)}
 _UPPER = "".join(c for c in map(chr, (*range(0x41, 0x530), *range(0x1E00, 0x1F00))) if c.isupper())
 EMAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-EMAIL_NAME = re.compile(r"[\w.+%-]+\Z")
+IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?=(?:[A-Z ]*\d){10})(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)", re.ASCII)
+IPV6 = re.compile(r"(?<![\w:.])[0-9A-Fa-f]{4}:[0-9A-Fa-f:]*[0-9A-Fa-f](?![\w:])")
 DIGIT_RUN = re.compile(r"[0-9+(][0-9 \u00a0./()+-]{6,}")
 _IP = r"(?:(?:25[0-5]|2[0-4]\d|[01]?\d?\d)(?:\.(?!\D)|(?![\w]|\.\d))){4}(?<!\.)"
 #: Between digits of a phone number; an address or a card number after it is no part of the phone number.
@@ -76,6 +79,14 @@ NUMBER = re.compile(
     rf"|(?P<card>(?!00\d{{11,13}}(?!\w))\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}})(?!\w)|(?P<phone>{_PHONE}))", re.ASCII)
 #: What precedes a phone number's national part, by the countries' codes.
 COUNTRY = re.compile(r"\(?(?:\+|00) ?(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?: ?\(0\))?")
+#: A street's name and its house number, in the order of English, French, German and Spanish addresses.
+_OF = r"(?:(?:de la|de las|de los|de l['’]|del|des|du|de|d['’]) ?)?"
+_STREET_NAME = rf"[{_UPPER}][\w'’]*(?:[ -][{_UPPER}][\w'’]*){{0,3}}"
+STREET = re.compile("|".join([
+    rf"(?<![\w.,-])(?P<n1>\d{{1,5}})[A-Za-z]? (?P<s1>{_STREET_NAME}) (?:Street|Avenue|Road|Lane|Drive|Boulevard|Court|Terrace|St|Ave|Rd|Ln|Blvd)(?!\w)",
+    rf"(?<![\w.,-])(?P<n2>\d{{1,4}})(?: bis| ter)?,? (?:rue|avenue|boulevard|chemin|impasse|quai|allée) {_OF}(?P<s2>{_STREET_NAME})",
+    rf"(?<!\w)(?P<s3>[{_UPPER}][\w-]{{0,60}}?)(?:straße|strasse|str\.|gasse|allee) (?P<n3>\d{{1,4}})(?!\w|[.,]\d)",
+    rf"(?<!\w)(?:Calle|Avenida|Paseo) {_OF}(?P<s4>{_STREET_NAME}),? (?P<n4>\d{{1,4}})(?!\w|[.,]\d)"]))
 _PART = "(?:" + "|".join(sorted(PARTICLES, key=len, reverse=True)) + ")"
 _WORD = rf"(?:[{_UPPER}]\.(?:[{_UPPER}]\.)*|(?:(?i:{_TITLES.replace(' ', '|')})\.|[{_UPPER}]\w*)(?:['’](?!s\b)\w+)*)"
 _GAP = rf"(?:[ \u00a0](?:{_PART}[ \u00a0-])*(?:[dl]['’])?|-(?=[^\W\d_]))"
@@ -90,12 +101,25 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of each entity, in order and apart; surnames and given names are entities of their own."""
     found = []
     for m in EMAIL_HOST.finditer(text):
-        name = EMAIL_NAME.search(text, max(m.start() - 64, found[-1][1] if found else 0), m.start())
-        if name:
-            found.append((name.start(), m.end(), "email"))
-    for run in DIGIT_RUN.finditer(text):
+        start, least = m.start(), found[-1][1] if found else 0
+        while start > least and (text[start - 1].isalnum() or text[start - 1] in "_.+%-"):
+            start -= 1
+        if start < m.start():
+            found.append((start, m.end(), "email"))
+    whole = [(*m.span(), "iban") for m in IBAN.finditer(text)]
+    whole += [(*m.span(), "ipv6") for m in IPV6.finditer(text) if is_ipv6(m[0])]
+    whole += [(*m.span(), "street") for m in STREET.finditer(text)]
+    # Their digits are no numbers of their own.
+    parts, done = [], 0
+    for start, end, _ in sorted(whole):
+        if start >= done:
+            parts += [text[done:start], "x" * (end - start)]
+            done = end
+    numbers = "".join([*parts, text[done:]])
+    found += whole
+    for run in DIGIT_RUN.finditer(numbers):
         # Two characters more show what follows the run.
-        found += [(*m.span(), m.lastgroup) for m in NUMBER.finditer(text, run.start(), run.end() + 2) if m.lastgroup != "plain"]
+        found += [(*m.span(), m.lastgroup) for m in NUMBER.finditer(numbers, run.start(), run.end() + 2) if m.lastgroup != "plain"]
     found += find_names(text)
     found.sort()
     apart: list[tuple[int, int, str]] = []
@@ -225,6 +249,13 @@ class Surrogates:
             return in_case_of(self.given[script, gender][place], value)
         if kind == "ip":
             return self._address(value)
+        if kind == "ipv6":
+            first, rest = divmod(int(ipaddress.IPv6Address(value)), 1 << 112)
+            return str(ipaddress.IPv6Address(first << 112 | self._mixed(rest, 56, kind)))
+        if kind == "iban":
+            return self._account(value)
+        if kind == "street":
+            return self._street(value)
         country = COUNTRY.match(value) if kind == "phone" else None
         kept = country.end() if country else 0
         digits = re.sub(r"\D", "", value[kept:])
@@ -246,13 +277,39 @@ class Surrogates:
         number = int.from_bytes(bytes(map(int, value.split("."))), "big")
         group = address_group(number)
         while True:
-            left, right = number >> 16, number & 0xFFFF
-            for turn in range(4):
-                left, right = right, (left + self._draw("ip", turn, right)) & 0xFFFF
-            number = left << 16 | right
+            number = self._mixed(number, 16, "ip")
             if address_group(number) == group:
                 return ".".join(map(str, number.to_bytes(4, "big")))
 
+    def _mixed(self, number: int, half: int, kind: str) -> int:
+        """A keyed permutation of the numbers of twice ``half`` bits."""
+        left, right = number >> half, number & (1 << half) - 1
+        for turn in range(4):
+            left, right = right, left + self._draw(kind, turn, right) & (1 << half) - 1
+        return left << half | right
+
+    def _account(self, value: str) -> str:
+        """An IBAN of the same country and bank letters; a valid one stays valid."""
+        plain_value = value.replace(" ", "")
+        country, check, body = plain_value[:2], plain_value[2:4], plain_value[4:]
+        rest = iter(self._permuted("".join(filter(str.isdigit, body)), f"iban{country}"))
+        new = re.sub(r"\d", lambda _: next(rest), body)
+        valid, new_valid = account_check(country, body), account_check(country, new)
+        # The two valid check digits change places, so that accounts which differ in them alone stay apart.
+        signs = iter(country + {valid: new_valid, new_valid: valid}.get(check, check) + new)
+        return re.sub(r"\w", lambda _: next(signs), value)
+
+    def _street(self, value: str) -> str:
+        """The same kind of street with an invented name and another house number."""
+        m = STREET.fullmatch(value)
+        way = next(i for i in "1234" if m[f"s{i}"])
+        name, number = m[f"s{way}"], m[f"n{way}"]
+        new = {m.span(f"s{way}"): in_case_of(self.word("street", name), name),
+               m.span(f"n{way}"): self._permuted(number, "house", lambda d: (d[0] == "0") == (number[0] == "0"))}
+        for (start, end), part in sorted(new.items(), reverse=True):
+            value = value[:start] + part + value[end:]
+        return value
+
 
 def phone_form(digits: str) -> tuple[int, bool, bool]:
     """Leading zeros and the range of the digit after them, which tell how a number is dialled."""
@@ -260,6 +317,18 @@ def phone_form(digits: str) -> tuple[int, bool, bool]:
     return len(digits) - len(rest), rest[:1] > "1", rest[:1] > "5"
 
 
+def is_ipv6(text: str) -> bool:
+    try:
+        return bool(ipaddress.IPv6Address(text))
+    except ValueError:
+        return False
+
+
+def account_check(country: str, body: str) -> str:
+    """The check digits that make an IBAN valid."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in body + country + '00')) % 97:02d}"
+
+
 def check_digit(digits: str) -> int:
     """The last digit that makes a card number valid."""
     return -sum(sum(divmod(2 * int(d), 10)) if i % 2 == 0 else int(d) for i, d in enumerate(reversed(digits))) % 10
@@ -279,6 +348,9 @@ def _drawn_words(text: str) -> Iterator[tuple[str, str]]:
         if kind == "email":
             name, _, host = value.partition("@")
             yield from (("name", name), ("host", host))
+        elif kind == "street":
+            m = STREET.fullmatch(text[start:end])
+            yield kind, (m["s1"] or m["s2"] or m["s3"] or m["s4"]).lower()
         elif kind == "surname":
             yield kind, value
 

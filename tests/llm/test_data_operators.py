@@ -186,6 +186,20 @@ def test_phone_numbers_in_usual_formats_are_found_whole(number):
     assert new != number and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", number)
 
 
+@pytest.mark.parametrize("value, kind", [
+    ("DE89 3704 0044 0532 0130 00", "iban"), ("GB82WEST12345698765432", "iban"), ("DE88370400440532013000", "iban"), ("2001:db8::8a2e:370:7334", "ipv6"), ("fe80::1", "ipv6"),
+    ("12 Old Mill Road", "street"), ("5, rue de la Paix", "street"), ("Musterstraße 112", "street"), ("Calle de Alcalá, 7", "street"), ("n" * 90 + ".b7@made.example.com", "email")])
+def test_accounts_addresses_and_long_email_names_are_replaced_whole(value, kind):
+    """All values are made up or taken from the formats' own documentation."""
+    text = f"See {value} or 0171 2345678, at 10:00:00."
+    assert [(text[start:end], k) for start, end, k in pii_surrogates.find_entities(text)] == [(value, kind), ("0171 2345678", "phone")]
+    new = pii_surrogates.Surrogates(b"test key").of(kind, value)
+    assert new != value and [e[2] for e in pii_surrogates.find_entities(new)] == [kind]
+    if kind == "iban":
+        valid = lambda iban: pii_surrogates.account_check(iban[:2], iban.replace(" ", "")[4:]) == iban[2:4]
+        assert new[:2] == value[:2] and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", value) and valid(new) == valid(value)
+
+
 def test_dates_and_plain_numbers_stay():
     text = "2026-03-02 10:00:00, 02.03.2026 10:00, 20260302 100000, 3.141592653, 2 345 678 901, 1735689600, 1998-2004 and 100 000 000"
     assert pii_surrogates.find_entities(text) == []
