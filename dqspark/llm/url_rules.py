@@ -14,6 +14,8 @@ from pyspark.sql.window import Window
 
 #: Sorts after every other character; it closes the interval of a prefix.
 LAST = "\U0010FFFF"
+#: Pages of one domain that are sorted together, about; the number of groups follows from the table's size.
+GROUP_PAGES = 20_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -48,14 +50,15 @@ def stack_changes(rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url",
-               otherwise: str = "allow", spread: int = 16) -> DataFrame:
+               otherwise: str = "allow", spread: int | None = None) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every page.
 
     A rule fits its host and all subdomains where the URL's path begins with the rule's; the longest fitting
     rule decides, and ``otherwise`` is the verdict without one.  URLs that are null or have no ``://`` have an empty host and path.
-    Pages of one host are dealt to ``spread`` groups, each with all of that host's rules, so a frequent host is
-    no burden to one task.  Rows equal in id, host and path give one row; other columns are not read.
+    Pages of one domain are dealt to ``spread`` groups, each with all of that domain's rules, so a frequent domain is
+    no burden to one task; by default there are enough groups for a domain that has all pages.  Rows equal in id, host and path give one row; other columns are not read.
     """
+    spread = spread or 1 + pages.count() // GROUP_PAGES
     changes = stack_changes(rules)
     deepest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 0
     judged = pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))

@@ -108,6 +108,14 @@ def test_url_rules_match_plain_search(spark):
     assert got == {i: plain_verdict(u) for i, u in enumerate(URLS)}
 
 
+def test_pages_of_a_dominant_domain_are_dealt_to_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(url_rules, "GROUP_PAGES", 10)
+    urls = [f"http://h{i % 7}.net/{i}" for i in range(300)] + URLS
+    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    got = {r.page_id: tuple(r)[1:] for r in url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()}
+    assert got == {i: plain_verdict(u) for i, u in enumerate(urls)}
+
+
 def test_url_rules_without_rules_or_pages(spark):
     rules, pages = spark.createDataFrame([], "host string, path string, verdict string"), spark.createDataFrame([(1, "http://a.b/c")], "page_id long, url string")
     assert [tuple(r) for r in url_rules.judge_urls(pages, rules, otherwise="block").collect()] == [(1, "a.b", "/c", None, "block")]
