@@ -87,6 +87,9 @@ STREET = re.compile("|".join([
     rf"(?<![\w.,-])(?P<n2>\d{{1,4}})(?: bis| ter)?,? (?:rue|avenue|boulevard|chemin|impasse|quai|allée) {_OF}(?P<s2>{_STREET_NAME})",
     rf"(?<!\w)(?P<s3>[{_UPPER}][\w-]{{0,60}}?)(?:straße|strasse|str\.|gasse|allee) (?P<n3>\d{{1,4}})(?!\w|[.,]\d)",
     rf"(?<!\w)(?:Calle|Avenida|Paseo) {_OF}(?P<s4>{_STREET_NAME}),? (?P<n4>\d{{1,4}})(?!\w|[.,]\d)"]))
+#: One of these is in every text that has a street; looking for them takes far less time than the pattern.
+STREET_SIGNS = (" Street", " Avenue", " Road", " Lane", " Drive", " Boulevard", " Court", " Terrace", " St", " Ave", " Rd", " Ln", " Blvd", " rue ", " avenue ", " boulevard ",
+                " chemin ", " impasse ", " quai ", " allée ", "straße ", "strasse ", "str. ", "gasse ", "allee ", "Calle ", "Avenida ", "Paseo ")
 _PART = "(?:" + "|".join(sorted(PARTICLES, key=len, reverse=True)) + ")"
 _WORD = rf"(?:[{_UPPER}]\.(?:[{_UPPER}]\.)*|(?:(?i:{_TITLES.replace(' ', '|')})\.|[{_UPPER}]\w*)(?:['’](?!s\b)\w+)*)"
 _GAP = rf"(?:[ \u00a0](?:{_PART}[ \u00a0-])*(?:[dl]['’])?|-(?=[^\W\d_]))"
@@ -107,8 +110,10 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         if start < m.start():
             found.append((start, m.end(), "email"))
     whole = [(*m.span(), "iban") for m in IBAN.finditer(text)]
-    whole += [(*m.span(), "ipv6") for m in IPV6.finditer(text) if is_ipv6(m[0])]
-    whole += [(*m.span(), "street") for m in STREET.finditer(text)]
+    if "::" in text or text.count(":") >= 7:
+        whole += [(*m.span(), "ipv6") for m in IPV6.finditer(text) if is_ipv6(m[0])]
+    if any(sign in text for sign in STREET_SIGNS):
+        whole += [(*m.span(), "street") for m in STREET.finditer(text)]
     # Their digits are no numbers of their own.
     parts, done = [], 0
     for start, end, _ in sorted(whole):
