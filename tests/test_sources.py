@@ -3,6 +3,9 @@
 import datetime as dt
 import os
 
+import pytest
+
+from dqspark import session
 from dqspark.sources.csv import read_raw_csv
 
 
@@ -28,3 +31,27 @@ def test_csv_binds_by_header(spark, out_root):
     assert rows["o2"].amount == 'say "hi"\nthere'
     assert rows["o3"].status == "failed" and rows["o3"].currency is None and rows["o3"].order_time is None
     assert rows["o3"].partition_date == dt.date(2026, 3, 3)
+
+
+@pytest.fixture
+def setting(spark):
+    """Change settings of the session for one test."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_scan_tasks_are_bounded(spark, out_root, setting, monkeypatch):
+    spark.range(0, 20_000, numPartitions=1).write.parquet(f"{out_root}/rows")
+    setting("spark.sql.files.maxPartitionBytes", "128m")
+    monkeypatch.setattr(session, "MAX_SCAN_PART_BYTES", 10_000)
+    session.configure(spark)
+    assert spark.read.parquet(f"{out_root}/rows").rdd.getNumPartitions() > 4
+    setting("spark.sql.files.maxPartitionBytes", "5000")
+    session.configure(spark)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "5000"
