@@ -46,6 +46,17 @@ def setting(spark):
         spark.conf.set(key, value)
 
 
+def test_numbering_lines_leaves_the_rows_in_place(spark, out_root, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    root = out_root.replace("file:", "")
+    for day in (2, 3):
+        write(f"{root}/ingest_date=2026-03-0{day}/orders_raw.csv", "order_id,status\n" + "".join(f"o{day}{k},paid\n" for k in range(3)))
+    rows = read_raw_csv(spark, root, "orders")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted((r.order_id, r.line_no) for r in rows.collect()) == [(f"o{day}{k}", k + 1) for day in (2, 3) for k in range(3)]
+
+
 def test_scan_tasks_are_bounded(spark, out_root, setting, monkeypatch):
     spark.range(0, 20_000, numPartitions=1).write.parquet(f"{out_root}/rows")
     setting("spark.sql.files.maxPartitionBytes", "128m")
