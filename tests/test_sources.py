@@ -7,6 +7,7 @@ import pytest
 
 from dqspark import session
 from dqspark.sources.csv import read_raw_csv
+from dqspark.sources.raw import spread
 
 
 def write(path, text):
@@ -66,3 +67,10 @@ def test_scan_tasks_are_bounded(spark, out_root, setting, monkeypatch):
     setting("spark.sql.files.maxPartitionBytes", "5000")
     session.configure(spark)
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "5000"
+
+
+def test_rows_are_spread_only_if_most_cores_would_idle(spark):
+    cores = spark.sparkContext.defaultParallelism
+    almost = spark.range(0, 100, numPartitions=cores // 2 + 1).selectExpr("string(id) file_name", "id line_no")
+    assert spread(almost).rdd.getNumPartitions() == cores // 2 + 1
+    assert spread(almost.coalesce(1)).rdd.getNumPartitions() == (cores if cores > 1 else 1)
