@@ -3,7 +3,8 @@
 import datetime as dt
 import threading
 
-from dqspark.feeds import DAY, REJECT_REASON
+from dqspark.feeds import DAY, ORDERS, REJECT_REASON
+from dqspark.operators import dedupe
 from dqspark.plans import pipeline as P
 from dqspark.sources.store import OutputStore
 
@@ -25,3 +26,14 @@ def test_clean_and_quarantine_are_written_at_the_same_time(spark, out_root):
         P.write_split(store, "orders", tagged, [D1, D2], P.row_counts(tagged))
         stored = P.stored_rows(store, "orders", tagged.drop(REJECT_REASON).schema)
         assert sorted(map(tuple, stored.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_duplicates_are_sorted_by_a_selective_column_first(spark):
+    columns = f"{DAY} date, order_id string, customer_id string, order_time_utc timestamp, amount double, currency string, status string, file_name string, line_no long"
+    rows = [(day, key, None, None, amount, None, None, "f", line) for day in (D1, D2, None) for key in ("o1", None)
+            for line, amount in ((1, 5.0), (2, None), (3, 5.0), (4, None))]
+    best = dedupe.best_row(spark.createDataFrame(rows, columns), ORDERS)
+    assert sorted(((r[DAY], r.order_id, r.line_no) for r in best.collect()), key=str) == sorted(((d, k, 3) for d in (D1, D2, None) for k in ("o1", None)), key=str)
+    assert best.columns == [c.split()[0] for c in columns.split(", ")]
+    plan = best._jdf.queryExecution().sparkPlan().toString()
+    assert f"WindowGroupLimit [{DAY}" not in plan and "WindowGroupLimit [_group_hash" in plan
