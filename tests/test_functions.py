@@ -105,3 +105,10 @@ def test_timestamps(spark, raw, expected):
     ("$15", None), ("12,50", None), (".5", 0.5), ("-0", 0.0), (None, None)])
 def test_coerce_numeric(spark, raw, expected):
     assert values(spark, coerce_numeric, [raw]) == [expected]
+
+
+def test_strip_equals_python_at_both_ends(spark):
+    ends = ["", " ", "\t", " ", "　", "\x1f", "\x7f", "!", "~", "é", "​"]
+    texts = [a + body + b for a in ends for b in ends for body in ("", "x", "x y")]
+    rows = spark.createDataFrame([(t,) for t in [*texts, None]], "t string").select("t", strip("t").alias("s")).collect()
+    assert all(r.s == (r.t if r.t is None else r.t.strip()) for r in rows) and len(rows) == len(texts) + 1

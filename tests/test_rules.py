@@ -131,3 +131,13 @@ def test_required_column_gate(spark):
     st = FeedStages(RawFeeds(cust, events, raw_rows(spark, "orders", [])), OPTS)
     reasons = {r.reject_reason for r in st.validated("events").collect()}
     assert reasons == {"missing_required_columns:event_time_utc,platform"}
+
+
+def test_reasons_are_joined_without_interpreted_steps(spark):
+    columns = "event_id string, customer_id string, event_type string, platform string, event_time_utc timestamp, duration_ms double"
+    rows = [("e1", "c00001", "login", "ios", dt.datetime(2026, 3, 2), 5.0), (None, None, "nan", None, None, -5.0)]
+    tagged = validate.tag(spark.createDataFrame(rows, columns), EVENTS, None, OPTS)
+    assert [r.reject_reason for r in tagged.collect()] == [
+        "orphan_customer_id", "missing_event_id|missing_customer_id|missing_event_type|missing_platform|invalid_event_time|negative_duration"]
+    # Functions with a lambda are interpreted for each row.
+    assert "lambda" not in tagged._jdf.queryExecution().optimizedPlan().toString()
