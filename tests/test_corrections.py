@@ -78,11 +78,13 @@ def test_late_customers_release_their_rows_once(spark, out_root):
     raw, store = raw_feeds(spark), OutputStore(spark, out_root)
     schemas = C.table_schemas(raw)
     P.process_days(spark, raw, out_root, D[:2])
-    before = reasons(store, schemas)
+    before, files = reasons(store, schemas), store.read("clean/events", schemas["events"]).inputFiles()
     got = sorted(map(tuple, C.readmit_orphans(store, schemas).collect()))
     assert got == [("events", D[0], "e02", "c00002", D[1]), ("orders", D[0], "o02", "c00002", D[1])]
     after = reasons(store, schemas)
     assert {k for k in after if after[k] != before[k]} == {("events", D[0], "e02"), ("orders", D[0], "o02")} and after.keys() == before.keys()
+    # Rows that were clean before are not written again.
+    assert set(files) < set(store.read("clean/events", schemas["events"]).inputFiles())
     daily = store.read("metrics/daily_metrics", P.D.DAILY_METRICS_SCHEMA).where(f"ingest_date = '{D[0]}'").first()
     assert (daily.events_clean, daily.events_quarantine, daily.orders_clean, daily.orphan_customer_rate_events) == (2, 2, 2, 0.5)
     assert C.readmit_orphans(store, schemas).count() == 0

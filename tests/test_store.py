@@ -37,3 +37,11 @@ def test_duplicates_are_sorted_by_a_selective_column_first(spark):
     assert best.columns == [c.split()[0] for c in columns.split(", ")]
     plan = best._jdf.queryExecution().sparkPlan().toString()
     assert f"WindowGroupLimit [{DAY}" not in plan and "WindowGroupLimit [_group_hash" in plan
+
+
+def test_days_are_rewritten_from_their_own_rows(spark, out_root):
+    store = OutputStore(spark, out_root)
+    stored = store.replace("clean/orders", spark.createDataFrame([(D1, "o1"), (D1, "o2"), (D2, "o3")], f"{DAY} date, order_id string"))
+    store.rewrite_days("clean/orders", stored.where("order_id = 'o1'"), [D1, D2])
+    store.append("clean/orders", spark.createDataFrame([(D1, "o4")], stored.schema))
+    assert sorted(map(tuple, store.read("clean/orders", stored.schema).collect())) == [(D1, "o1"), (D1, "o4")]
