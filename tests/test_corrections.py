@@ -129,7 +129,10 @@ def test_erased_customers_stay_away(spark, out_root):
     C.update_event_history(store, schemas["events"], D[:2])
     before = reasons(store, schemas)
     asked = spark.createDataFrame([("c00001",), ("c00004",), (None,)], "customer_id string")
+    files = store.read("quarantine/orders", schemas["orders"]).inputFiles()
     C.erase_customers(store, schemas, asked)
+    # A table without rows of these customers is not written again.
+    assert sorted(store.read("quarantine/orders", schemas["orders"]).inputFiles()) == sorted(files)
     left = {k: v for k, v in before.items() if k[2][-1] not in "14"}
     assert reasons(store, schemas) == left and len(left) == 9
     assert {r.customer_id for r in store.read(C.HISTORY, schemas["events"]).collect()} == {"c00002"}
